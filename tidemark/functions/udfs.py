@@ -1,0 +1,52 @@
+"""Python-side column functions, for the few rules the JVM functions cannot state exactly.
+
+They run as Arrow-batched pandas UDFs: one call per batch of rows, never one per row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def map_rows(
+    df: DataFrame,
+    cols: Sequence[str],
+    fn: Callable[..., object],
+    return_type: T.DataType,
+    name: str,
+) -> DataFrame:
+    """Add column ``name`` computed by ``fn(*values)`` for each row of ``cols``.
+
+    ``fn`` is applied inside an Arrow-batched pandas UDF, so Python sees batches of rows.
+    """
+
+    @F.pandas_udf(return_type)
+    def _apply(*series: pd.Series) -> pd.Series:
+        frame = pd.concat(series, axis=1)
+        return pd.Series([fn(*row) for row in frame.itertuples(index=False, name=None)])
+
+    return df.withColumn(name, _apply(*[F.col(c) for c in cols]))
+
+
+def textwrap_label(width: int = 15, sep: str = "<br>", gap: int = 5) -> Callable[[Column, Column], Column]:
+    """Chart label wrapped exactly as Python's ``textwrap.wrap`` would (hyphen breaks included).
+
+    Use where break positions must match a Python report byte for byte; otherwise
+    ``tidemark.functions.text.wrap_text`` stays on the JVM.
+    """
+    import textwrap
+
+    @F.pandas_udf(T.StringType())
+    def _wrap(names: pd.Series, statuses: pd.Series) -> pd.Series:
+        out = []
+        for n, s in zip(names, statuses):
+            parts = [p for p in (n, s) if p is not None and not (isinstance(p, float) and pd.isna(p))]
+            out.append(sep.join(textwrap.wrap((" " * gap).join(parts), width)))
+        return pd.Series(out)
+
+    return _wrap
