@@ -75,3 +75,8 @@ def wrap_text(c: ColumnOrName, width: int = 15, sep: str = "<br>") -> Column:
 def label(name: ColumnOrName, status: ColumnOrName, gap: int = 5) -> Column:
     """Chart label: name, ``gap`` blanks, status; a NULL name is left out."""
     return F.concat_ws(" " * gap, _col(name), _col(status))
+
+
+def price_delta(curr: ColumnOrName, prev: ColumnOrName) -> Column:
+    """Signed price change in points (not a percentage); NULL when either side is NULL."""
+    return _col(curr) - _col(prev)

@@ -1,0 +1,18 @@
+"""Join helpers for plans adaptive execution cannot re-plan (streaming micro-batches)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow lookup side that are safe to copy to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    Streaming queries do not use adaptive execution, so a static side is otherwise joined by
+    shuffle in every micro-batch. Above the limit the side is left to a shuffled join.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -16,9 +16,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import output_root, stable_name
+from tidemark.config import output_root, shared_dir, stable_name
 from tidemark.functions.dates import MICROS_PER_DAY
 from tidemark.functions.text import bond_key, book_key
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.snapshots import DATE
 from tidemark.plans.book import ACTIVE_BOOK_CTE, load_active_book
 from tidemark.schemas import DEALER_MARKS
@@ -81,8 +82,6 @@ def run_latest_marks(
 ) -> None:
     """Keep ``table_path`` holding each bond's latest mark: newest date, then latest load, then
     the greatest row. A late row for an older date never displaces a newer one."""
-    from tidemark.config import shared_dir
-
     shared_dir(spark)
     marks = mark_stream(spark, source_dir, pattern, max_files).where(F.col("CUSIP").isNotNull())
     rest = [c for c in DEALER_MARKS.fieldNames() if c not in (DATE, "LoadedAt")]
@@ -105,9 +104,11 @@ def run_principal_alerts(
     active-book row for the same bond. Stream-static join; the file sink commits each batch
     once through its log, so a restart never duplicates an alert."""
     marks = mark_stream(spark, source_dir, pattern, max_files).where(F.col("NotionalOutstanding").isNotNull())
-    b = book.where(F.col("PrincipalAmount").isNotNull()).select(
-        book_key("CUSIP_ID").alias("_bk"), "ILSInstrumentID", "PrincipalAmount"
-    ).where(F.col("_bk").isNotNull())
+    b = broadcast_if_small(
+        book.where(F.col("PrincipalAmount").isNotNull())
+        .select(book_key("CUSIP_ID").alias("_bk"), "ILSInstrumentID", "PrincipalAmount")
+        .where(F.col("_bk").isNotNull())
+    )
     alerts = (
         marks.withColumn("_bk", book_key("CUSIP"))
         .join(b, "_bk")
