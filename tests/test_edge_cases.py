@@ -180,4 +180,7 @@ def test_declared_schema_keeps_extra_columns(spark, scratch_dir):
     out = read_table(spark, scratch_dir + "/t", DEALER_PRICES)
     assert out.columns == ["CUSIP", "DateOfIndication", "Price", "LoadedAt", "Broker"]
     with pytest.raises(ValueError):
-        read_table(spark, scratch_dir + "/t", DEALER_PRICES.add("Missing", "string"))
+        from pyspark.sql import types as T
+
+        wider = T.StructType([*DEALER_PRICES.fields, T.StructField("Missing", T.StringType())])
+        read_table(spark, scratch_dir + "/t", wider)
