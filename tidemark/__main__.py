@@ -1,6 +1,6 @@
 """Command line: run the reporting jobs for one run date.
 
-    spark-submit -m tidemark daily --tables /data/extracts --out /shared/reports [--as-of 2024-06-28]
+    spark-submit tidemark/__main__.py daily --tables /data/extracts --out /shared/reports [--as-of 2024-06-28]
     python -m tidemark query active_bonds --tables /data/extracts --show 20
 
 On a cluster the session's ``spark.checkpoint.dir`` must name a shared folder.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_AS_OF, output_root
-from tidemark.functions.text import bond_key, equals_ci, in_ci, norm
+from tidemark.functions.text import bond_key, in_ci
 from tidemark.plans.book import ACTIVE_STATUSES, analysis_ok, book_tables, instrument_checks, layer_terms, sponsor_ok
 from tidemark.sources.sinks import dated_path, write_table
 from tidemark.sources.tables import load
