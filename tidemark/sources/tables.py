@@ -37,6 +37,26 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = True) -> Dat
     return df.select(*cols)
 
 
+# Stored schemas by (path, modification time, length): inferring one reads Parquet footers on
+# the driver, which costs more than planning a small query; a changed file gets a new entry.
+_STORED_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return status.getModificationTime(), status.getLen()
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema a Parquet table is stored with (cached per path and modification stamp)."""
+    key = (path, *_stamp(spark, path))
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -44,7 +64,7 @@ def read_table(
     keep_extra: bool = True,
 ) -> DataFrame:
     """Read a Parquet table (file or folder), conformed to ``schema`` when given."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(stored_schema(spark, path)).parquet(path)
     return conform(df, schema, keep_extra) if schema is not None else df
 
 
