@@ -73,7 +73,8 @@ bid_rows = st.lists(
 @given(bid_rows)
 def test_rank_by_recency_numbers_each_group_1_to_n(spark, rows):
     df = spark.createDataFrame(rows, "QuoteID long, CUSIP string, DateOfIndication date")
-    ranked = rank_by_recency(df, group_key("CUSIP"), "DateOfIndication", tie_desc=["QuoteID"]).collect()
+    # A narrow split width forces each (bond, date) group into several numbered pieces.
+    ranked = rank_by_recency(df, group_key("CUSIP"), "DateOfIndication", tie_desc=["QuoteID"], split_col="QuoteID", split_width=7).collect()
     groups = {}
     for r in ranked:
         groups.setdefault(_key(r.CUSIP), []).append(r)

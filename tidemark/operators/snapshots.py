@@ -75,29 +75,41 @@ def rank_by_recency(
     date_col: str = DATE,
     tie_desc: Sequence[str] = (),
     rank_name: str = "RankID",
+    split_col: str | None = None,
+    split_width: int = 1_000_000,
 ) -> DataFrame:
     """Number each key's rows from newest (1) to oldest, as ``rank_name`` (BIGINT).
 
     A window partitioned by the key alone would put a hot key into one task. Instead rows are
-    counted per (key, date) with a partial aggregate, the per-key running offsets are computed
-    on those counts (one row per key and date), and the final numbering runs in windows
-    partitioned by (key, date). ``key`` must never be NULL (see ``group_key``).
+    counted per (key, date[, range of ``split_col``]) with a partial aggregate, running offsets
+    are computed over those counts (one small row per group), and the final numbering runs in
+    windows partitioned by the groups. ``split_col`` must be the first ``tie_desc`` column (a
+    number); each group then holds at most ``split_width`` of its values, so even a bond quoted
+    millions of times on one date is numbered in bounded pieces. ``key`` must never be NULL
+    (see ``group_key``).
     """
     keyed = df.withColumn("_rk", key)
-    per_date = keyed.groupBy("_rk", date_col).agg(F.count(F.lit(1)).alias("_n"))
-    by_key = Window.partitionBy("_rk").orderBy(F.col(date_col).desc())
-    offsets = per_date.select(
-        "_rk",
-        date_col,
+    groups = ["_rk", date_col]
+    order = [F.col(date_col).desc()]
+    if split_col is not None:
+        if not tie_desc or tie_desc[0] != split_col:
+            raise ValueError("split_col must lead the tie-break columns")
+        keyed = keyed.withColumn("_split", F.floor(F.col(split_col) / F.lit(split_width)))
+        groups.append("_split")
+        order.append(F.col("_split").desc())
+    counts = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    by_key = Window.partitionBy("_rk").orderBy(*order)
+    offsets = counts.select(
+        *groups,
         F.coalesce(
             F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    within = Window.partitionBy("_rk", date_col).orderBy(*[F.col(c).desc() for c in tie_desc])
+    within = Window.partitionBy(*groups).orderBy(*[F.col(c).desc() for c in tie_desc])
     return (
-        keyed.join(offsets, ["_rk", date_col])
+        keyed.join(offsets, groups)
         .withColumn(rank_name, (F.col("_offset") + F.row_number().over(within)).cast("long"))
-        .drop("_rk", "_offset")
+        .drop(*groups[:1], *groups[2:], "_offset")
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -175,10 +176,14 @@ def redemption_risk(
     from pyspark.ml.functions import vector_to_array
 
     dated = marks.where(F.col(DATE) <= lit_date(as_of))
-    data = redemption_features(dated, instruments, terms, horizon_days)
-    model = fit_redemption_model(data.where(F.col("stopped").isNotNull()))
+    # The features feed the scaler fit, every optimiser pass and the scoring: build them once.
+    data = redemption_features(dated, instruments, terms, horizon_days).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_redemption_model(data.where(F.col("stopped").isNotNull()))
+    finally:
+        data.unpersist()
     newest = dated.select(F.max(DATE)).scalar()
-    scored = model.transform(data.where(F.col(DATE) == newest))
+    scored = model.transform(redemption_features(dated, instruments, terms, horizon_days).where(F.col(DATE) == newest))
     prob = vector_to_array("probability")[1]
     return scored.select(
         "cusip", DATE, *FEATURES, prob.alias("stop_probability"), (prob >= 0.5).alias("predicted_stop")

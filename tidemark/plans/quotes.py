@@ -79,7 +79,7 @@ def latest_quote_per_bond(spark: SparkSession, tables_dir: str, as_of: _dt.date
 def quote_recency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bid row numbered within its bond from newest to oldest (``RankID`` 1..n)."""
     bids = load(spark, tables_dir, "dealer_bids")
-    ranked = rank_by_recency(bids, group_key("CUSIP"), DATE, tie_desc=["QuoteID"])
+    ranked = rank_by_recency(bids, group_key("CUSIP"), DATE, tie_desc=["QuoteID"], split_col="QuoteID")
     return ranked.select("QuoteID", "CUSIP", DATE, "RankID")
 
 

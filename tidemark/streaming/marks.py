@@ -66,7 +66,7 @@ def _upsert_latest(table_path: str):
             merged = updates
         merged = merged.checkpoint(eager=True)
         (
-            merged.repartition("bucket")
+            merged.repartition("bucket", "cusip")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
