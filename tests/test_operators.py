@@ -57,3 +57,13 @@ def test_exact_wrap_matches_textwrap(spark):
 def test_map_rows_applies_a_python_function(spark):
     df = spark.createDataFrame([(1, 2), (3, 4)], "a long, b long")
     assert [r.s for r in map_rows(df, ["a", "b"], lambda a, b: a + b, "long", "s").collect()] == [3, 7]
+
+
+def test_cluster_settings_scale_with_input():
+    from tidemark.config import cluster_settings
+
+    small = cluster_settings(1 << 30, 8)
+    large = cluster_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tidemark.config import as_date
+from tidemark.config import as_date, cluster_settings
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -28,9 +28,17 @@ def main(argv: list[str] | None = None) -> None:
     query.add_argument("--tables", required=True)
     query.add_argument("--show", type=int, default=20)
     query.add_argument("--save", default=None, help="write the result as Parquet here instead")
+    for p in (daily, query):
+        p.add_argument("--input-bytes", type=int, default=None, help="size of the inputs, to size shuffles")
+        p.add_argument("--cores", type=int, default=None, help="total executor cores")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("tidemark").getOrCreate()
+    builder = SparkSession.builder.appName("tidemark")
+    if args.input_bytes:
+        cores = int(args.cores or 1)
+        for k, v in cluster_settings(args.input_bytes, cores).items():
+            builder = builder.config(k, v)
+    spark = builder.getOrCreate()
     if args.command == "daily":
         from tidemark.plans.jobs import daily_reports
 

@@ -77,3 +77,24 @@ def output_root(spark: SparkSession, explicit: str | None = None) -> str:
 def stable_name(*parts: str) -> str:
     """Short stable folder name for state tied to an input location."""
     return hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
+
+
+def cluster_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions are sized so a partition holds about ``target_partition_bytes`` of the
+    input (adaptive execution coalesces them when stages shrink after the per-bond
+    reductions), never fewer than twice the cores; scan splits stay at a size that fits an
+    executor's memory. Skew-join splitting and partition coalescing stay on.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 << 20)),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.filterPushdown": "true",
+    }
