@@ -14,6 +14,7 @@ QUERIES = {
     "spread_mismatch_history": reconciliation.spread_mismatch_history,
     "stale_active_bonds": reconciliation.stale_active_bonds,
     "expired_active_bonds": reconciliation.expired_active_bonds,
+    "principal_break_age": reconciliation.principal_break_age,
     "book_filter_audit": audits.book_filter_audit,
     "shared_identifiers": audits.shared_identifiers,
     "cusip_format_issues": audits.cusip_format_issues,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_AS_OF
@@ -220,3 +220,60 @@ SELECT SponsorID, ILSInstrumentID, ILSName, ExpirationDate, PrincipalAmount,
        CAST(DATE '2024-06-28' - ExpirationDate AS INTEGER) AS days_expired
 FROM active_book WHERE ExpirationDate < DATE '2024-06-28'
 """
+
+
+def principal_break_age(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How long each open principal break has been open.
+
+    For every active instrument and marks date on or before the run date on which it was
+    compared (book principal and feed notional both present), the date counts as broken when
+    any compared pair differs. An instrument broken on its newest compared date is listed with
+    the first date of its current unbroken run of broken dates (dates it was not quoted are
+    skipped, not counted as fixed), the run's length in compared dates, and the notional and
+    principal of that newest date (smallest of each when several rows compare).
+
+    The feed side is reduced to (bond, date, notional) before the join and the per-instrument
+    windows run over one row per compared date.
+    """
+    book = load_active_book(spark, tables_dir).where(F.col("PrincipalAmount").isNotNull())
+    marks = load(spark, tables_dir, "dealer_marks").where(
+        F.col("NotionalOutstanding").isNotNull() & (F.col(DATE) <= lit_date(as_of))
+    )
+    feed = marks.select(book_key("CUSIP").alias("_bk"), DATE, "NotionalOutstanding").where(F.col("_bk").isNotNull()).distinct()
+    b = book.select(book_key("CUSIP_ID").alias("_bk"), "ILSInstrumentID", "PrincipalAmount").distinct()
+    per_date = (
+        feed.join(b, "_bk")
+        .groupBy("ILSInstrumentID", DATE)
+        .agg(
+            F.max((F.col("NotionalOutstanding") != F.col("PrincipalAmount")).cast("int")).alias("_broken"),
+            F.min("NotionalOutstanding").alias("NotionalOutstanding"),
+            F.min("PrincipalAmount").alias("PrincipalAmount"),
+        )
+    )
+    newest_first = Window.partitionBy("ILSInstrumentID").orderBy(F.col(DATE).desc())
+    fixed_since = F.sum(1 - F.col("_broken")).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
+    runs = per_date.withColumn("_fixed", fixed_since).withColumn("_rank", F.row_number().over(newest_first))
+    trailing = runs.where(F.col("_fixed") == 0)
+    latest = trailing.where(F.col("_rank") == 1).select("ILSInstrumentID", F.col(DATE).alias("latest_date"), "NotionalOutstanding", "PrincipalAmount")
+    spans = trailing.groupBy("ILSInstrumentID").agg(F.min(DATE).alias("open_since"), F.count(F.lit(1)).alias("dates_open"))
+    return latest.join(spans, "ILSInstrumentID").select(
+        "ILSInstrumentID", "open_since", "latest_date", "dates_open", "NotionalOutstanding", "PrincipalAmount"
+    )
+
+
+PRINCIPAL_BREAK_AGE_SQL = f"""
+WITH {ACTIVE_BOOK_CTE},
+feed AS (SELECT DISTINCT upper(rtrim(CUSIP)) AS k, DateOfIndication, NotionalOutstanding FROM dealer_marks
+         WHERE NotionalOutstanding IS NOT NULL AND DateOfIndication <= DATE '2024-06-28' AND CUSIP IS NOT NULL),
+b AS (SELECT DISTINCT upper(rtrim(CUSIP_ID)) AS k, ILSInstrumentID, PrincipalAmount FROM active_book
+      WHERE PrincipalAmount IS NOT NULL AND CUSIP_ID IS NOT NULL AND rtrim(CUSIP_ID) <> ''),
+d AS (SELECT ILSInstrumentID, DateOfIndication, max(CAST(NotionalOutstanding <> PrincipalAmount AS INTEGER)) AS broken,
+             min(NotionalOutstanding) AS n, min(PrincipalAmount) AS p
+      FROM feed JOIN b USING (k) GROUP BY 1, 2),
+r AS (SELECT *, sum(1 - broken) OVER (PARTITION BY ILSInstrumentID ORDER BY DateOfIndication DESC ROWS UNBOUNDED PRECEDING) AS fixed,
+             row_number() OVER (PARTITION BY ILSInstrumentID ORDER BY DateOfIndication DESC) AS rn FROM d),
+t AS (SELECT * FROM r WHERE fixed = 0)
+SELECT l.ILSInstrumentID, s.open_since, l.DateOfIndication AS latest_date, s.dates_open, l.n AS NotionalOutstanding, l.p AS PrincipalAmount
+FROM (SELECT * FROM t WHERE rn = 1) l
+JOIN (SELECT ILSInstrumentID, min(DateOfIndication) AS open_since, CAST(count(*) AS BIGINT) AS dates_open FROM t GROUP BY 1) s USING (ILSInstrumentID)
+"""
