@@ -182,17 +182,18 @@ def approx_price_quantiles_by_date(spark: SparkSession, tables_dir: str, accurac
 def approx_heavy_quoted_bonds(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Bonds holding at least ``min_share`` of all mark rows, with their share.
 
-    One scan feeds a partial aggregate per bond; the total row count is derived from those
-    per-bond counts (plus the NULL group) as a scalar, so the feed is not read twice.
+    One pass over the identifier column feeds a partial aggregate per bond (a hot bond costs one
+    row per input partition in the shuffle). The total row count is a scalar subquery over a
+    scan that reads no column, which Parquet answers from its row-group metadata.
     """
     marks = load(spark, tables_dir, "dealer_marks")
-    per_bond = marks.groupBy(bond_key("CUSIP").alias("cusip")).agg(F.count(F.lit(1)).alias("_n"))
-    total = per_bond.select(F.sum("_n")).scalar()
-    return (
-        per_bond.where(F.col("cusip").isNotNull())
-        .select("cusip", (F.col("_n") / total).alias("row_share"))
-        .where(F.col("row_share") >= min_share)
+    total = marks.select(F.count(F.lit(1))).scalar()
+    per_bond = (
+        marks.where(F.col("CUSIP").isNotNull())
+        .groupBy(bond_key("CUSIP").alias("cusip"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    return per_bond.select("cusip", (F.col("_n") / total).alias("row_share")).where(F.col("row_share") >= min_share)
 
 
 _FEED_COLUMNS = {
