@@ -277,3 +277,37 @@ SELECT l.ILSInstrumentID, s.open_since, l.DateOfIndication AS latest_date, s.dat
 FROM (SELECT * FROM t WHERE rn = 1) l
 JOIN (SELECT ILSInstrumentID, min(DateOfIndication) AS open_since, CAST(count(*) AS BIGINT) AS dates_open FROM t GROUP BY 1) s USING (ILSInstrumentID)
 """
+
+
+def sponsor_break_summary(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per sponsor, the run date's principal and spread breaks and the instruments behind them.
+
+    A roll-up of the two snapshot checks over one shared active book: ``principal_breaks`` and
+    ``spread_breaks`` count break rows as the checks report them (repeats included);
+    ``instruments`` counts distinct instruments with a break of either kind. Sponsors without
+    breaks are not listed.
+    """
+    book = load_active_book(spark, tables_dir)
+    p = principal_check(book, load(spark, tables_dir, "dealer_marks"), as_of).select(
+        "SponsorID", "Sponsor", "ILSInstrumentID", F.lit(1).alias("_p"), F.lit(0).alias("_s")
+    )
+    s = spread_check(book, load(spark, tables_dir, "vendor_spreads"), as_of).select(
+        "SponsorID", "Sponsor", "ILSInstrumentID", F.lit(0).alias("_p"), F.lit(1).alias("_s")
+    )
+    return p.unionByName(s).groupBy("SponsorID", "Sponsor").agg(
+        F.sum("_p").cast("long").alias("principal_breaks"),
+        F.sum("_s").cast("long").alias("spread_breaks"),
+        F.countDistinct("ILSInstrumentID").alias("instruments"),
+    )
+
+
+SPONSOR_BREAK_SUMMARY_SQL = f"""
+WITH b AS (
+  SELECT SponsorID, Sponsor, ILSInstrumentID, 1 AS p, 0 AS s FROM ({PRINCIPAL_MISMATCHES_SQL})
+  UNION ALL
+  SELECT SponsorID, Sponsor, ILSInstrumentID, 0, 1 FROM ({SPREAD_MISMATCHES_SQL})
+)
+SELECT SponsorID, Sponsor, CAST(sum(p) AS BIGINT) AS principal_breaks, CAST(sum(s) AS BIGINT) AS spread_breaks,
+       CAST(count(DISTINCT ILSInstrumentID) AS BIGINT) AS instruments
+FROM b GROUP BY SponsorID, Sponsor
+"""
