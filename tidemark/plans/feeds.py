@@ -154,10 +154,12 @@ def most_quoted_bonds(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
     )
 
 
-def approx_distinct_bonds_by_date(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_bonds_by_date(spark: SparkSession, tables_dir: str, rsd: float = 0.015) -> DataFrame:
     """Per feed and date, a HyperLogLog++ estimate of distinct bonds (relative s.d. ``rsd``).
 
     Each task keeps one fixed-size sketch per date, so the shuffle carries sketches, not bonds.
+    The default keeps a 5% error bound more than four standard errors away (8,192 registers
+    per sketch), so thousands of (feed, date) rows all stay within it.
     """
     parts = []
     for name in FEEDS:
