@@ -17,6 +17,7 @@ from tidemark.operators.snapshots import (
     prior_dates,
     rank_by_recency,
     snapshot_diff,
+    tagged_diff,
 )
 from tidemark.operators.summaries import category_counts, value_counts
 
@@ -33,6 +34,7 @@ __all__ = [
     "recent",
     "reconcile",
     "snapshot_diff",
+    "tagged_diff",
     "value_counts",
     "where_differs",
     "where_equal",

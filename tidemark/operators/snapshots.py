@@ -132,6 +132,25 @@ def prior_dates(dates: DataFrame, date_col: str, lookback_days: int, run_col: st
     return merged.where(F.col("_kind") == 2).select(run_col, "prev_date")
 
 
+def change_status(
+    in_curr: Column, in_prev: Column, cp: Column, pp: Column, cc: Column, pc: Column, threshold: str = "0.03"
+) -> Column:
+    """The weekly change label of one key; NULL when nothing changed. The first true rule wins.
+
+    Only current: ``New``. Only previous: ``Expired``. Coupons differ (NULL against a value
+    counts as different): ``Coupon Changed``. Both prices present and
+    ``|curr - prev| > threshold * |prev|``: ``Price Changed``. The test multiplies instead of
+    dividing, so a zero price needs no special case, and stays in exact decimals.
+    """
+    thr = F.lit(threshold).cast("decimal(9,4)")
+    return (
+        F.when(in_prev.isNull(), F.lit("New"))
+        .when(in_curr.isNull(), F.lit("Expired"))
+        .when(~cc.eqNullSafe(pc), F.lit("Coupon Changed"))
+        .when(cp.isNotNull() & pp.isNotNull() & (F.abs(cp - pp) > thr * F.abs(pp)), F.lit("Price Changed"))
+    )
+
+
 def snapshot_diff(
     curr: DataFrame,
     prev: DataFrame,
@@ -140,29 +159,54 @@ def snapshot_diff(
     coupon: str = "Coupon",
     threshold: str = "0.03",
 ) -> DataFrame:
-    """Label keys between two one-row-per-key snapshots; the first true rule wins.
-
-    Only in ``curr``: ``New``. Only in ``prev``: ``Expired``. Coupons differ (NULL against a
-    value counts as different): ``Coupon Changed``. Both prices present and
-    ``|curr - prev| > threshold * |prev|``: ``Price Changed``. Other keys are dropped. The
-    test multiplies instead of dividing, so a zero price needs no special case, and stays in
-    exact decimals.
+    """Label keys between two one-row-per-key snapshots (see :func:`change_status`).
 
-    Every non-key column ``x`` comes out as ``c_x`` and ``p_x`` (NULL on a missing side), with
-    ``_in_curr``/``_in_prev`` flags and ``Status``.
+    A full outer join of the two sides; every non-key column ``x`` comes out as ``c_x`` and
+    ``p_x`` (NULL on a missing side), with ``_in_curr``/``_in_prev`` flags and ``Status``. Keys
+    that did not change are dropped. :func:`tagged_diff` does the same from one tagged frame.
     """
     def side(df: DataFrame, tag: str) -> DataFrame:
         vals = [c for c in df.columns if c not in keys]
         return df.select(*keys, F.lit(True).alias(f"_in_{tag}"), *[F.col(c).alias(f"{tag[0]}_{c}") for c in vals])
 
     joined = side(curr, "curr").join(side(prev, "prev"), list(keys), "full_outer")
-    cp, pp = F.col(f"c_{price}"), F.col(f"p_{price}")
-    cc, pc = F.col(f"c_{coupon}"), F.col(f"p_{coupon}")
-    thr = F.lit(threshold).cast("decimal(9,4)")
-    status = (
-        F.when(F.col("_in_prev").isNull(), F.lit("New"))
-        .when(F.col("_in_curr").isNull(), F.lit("Expired"))
-        .when(~cc.eqNullSafe(pc), F.lit("Coupon Changed"))
-        .when(cp.isNotNull() & pp.isNotNull() & (F.abs(cp - pp) > thr * F.abs(pp)), F.lit("Price Changed"))
+    status = change_status(
+        F.col("_in_curr"), F.col("_in_prev"), F.col(f"c_{price}"), F.col(f"p_{price}"),
+        F.col(f"c_{coupon}"), F.col(f"p_{coupon}"), threshold,
     )
     return joined.withColumn("Status", status).where(F.col("Status").isNotNull())
+
+
+def tagged_diff(
+    tagged: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    side_col: str = "_side",
+    price: str = "MidPrice",
+    coupon: str = "Coupon",
+    threshold: str = "0.03",
+) -> DataFrame:
+    """:func:`snapshot_diff` over one frame whose rows are tagged ``c`` (current) or ``p``
+    (previous), at most one row per key and side.
+
+    One aggregation pivots the two sides per key, so the input is computed and shuffled once
+    (a row may carry both tags when both snapshots are the same date). Output columns are as in
+    :func:`snapshot_diff`.
+    """
+    def pick(tag: str) -> Column:
+        row = F.struct(F.lit(True).alias("_in"), *[F.col(f"`{v}`").alias(v) for v in values])
+        return F.max(F.when(F.col(side_col) == tag, row)).alias(f"_{tag}")
+
+    g = tagged.groupBy(*keys).agg(pick("c"), pick("p"))
+    flat = g.select(
+        *keys,
+        F.col("_c._in").alias("_in_curr"),
+        F.col("_p._in").alias("_in_prev"),
+        *[F.col(f"_c.`{v}`").alias(f"c_{v}") for v in values],
+        *[F.col(f"_p.`{v}`").alias(f"p_{v}") for v in values],
+    )
+    status = change_status(
+        F.col("_in_curr"), F.col("_in_prev"), F.col(f"c_{price}"), F.col(f"p_{price}"),
+        F.col(f"c_{coupon}"), F.col(f"p_{coupon}"), threshold,
+    )
+    return flat.withColumn("Status", status).where(F.col("Status").isNotNull())
