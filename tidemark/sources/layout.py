@@ -23,14 +23,14 @@ def write_feed_by_date(feed: DataFrame, path: str, partitions: int | None = None
 
     Rows are range-partitioned on (date, bond, load time), so a date is split across as many
     tasks as its size needs and a bond quoted very often is split by load time instead of
-    landing in a single task. Existing dates not present in ``feed`` are left in place.
+    landing in a single task. ``path`` must not exist yet: the layout is written as a new table,
+    never over an existing one.
     """
     n = partitions or max(1, feed.sparkSession.sparkContext.defaultParallelism)
     ordered = feed.repartitionByRange(n, F.col(DATE), group_key("CUSIP"), F.col("LoadedAt"))
     (
         ordered.sortWithinPartitions(DATE, group_key("CUSIP"), "LoadedAt")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy(DATE)
         .parquet(path)
