@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_AS_OF, output_root
 from tidemark.functions.text import bond_key, in_ci
-from tidemark.plans.book import ACTIVE_STATUSES, analysis_ok, book_tables, instrument_checks, layer_terms, sponsor_ok
+from tidemark.operators.filters import where_equal
+from tidemark.plans.book import ACTIVE_STATUSES, LAYER, analysis_ok, book_tables, instrument_checks, layer_terms, sponsor_ok
 from tidemark.sources.sinks import dated_path, write_table
 from tidemark.sources.tables import load
 
@@ -81,8 +82,9 @@ def terms_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both sides are counted per key first; the join then pairs one row per key on each side.
     """
-    terms = load(spark, tables_dir, "ilsterms").where(F.col("InuringSequenceNumber") == 1)
-    activity = load(spark, tables_dir, "ilsactivitymonitor").where(analysis_ok())
+    terms = where_equal(load(spark, tables_dir, "ilsterms"), {"InuringSequenceNumber": LAYER})
+    activity = load(spark, tables_dir, "ilsactivitymonitor")
+    activity = activity.where(analysis_ok(activity))
     t = terms.groupBy("ILSInstrumentID", "AnalysisSID").agg(F.count(F.lit(1)).alias("terms_rows"))
     a = activity.groupBy(
         F.col("AcctGrpId").alias("ILSInstrumentID"), F.col("ActivityID").alias("AnalysisSID")

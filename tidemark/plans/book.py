@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import contains_ci, equals_ci, in_ci
+from tidemark.operators.filters import equal_to, where_equal
 from tidemark.sources.tables import load
 
 # Output columns of the active book, in report order.
@@ -32,10 +33,9 @@ ACTIVE_STATUSES = ("Bound", "On Hold")
 CAT_BOND = "CAT Bond"
 EXCLUDED_INSTRUMENT_WORDS = ("test",)
 EXCLUDED_SPONSOR_WORDS = ("demo", "test")
-LAYER = 1
-DEFAULT_ANALYSIS = 1
-ANALYSIS_TYPE = 12
-VENDOR = "AIR"
+# The layer is compared as the source query states it, a quoted number cast to the column type.
+LAYER = "1"
+ANALYSIS_FILTER = {"IsDefaultAnalysis": 1, "AnalysisType": 12, "Vendor": "AIR"}
 
 
 def instrument_checks() -> dict[str, F.Column]:
@@ -58,18 +58,18 @@ def sponsor_ok() -> F.Column:
     return ok
 
 
-def analysis_ok() -> F.Column:
-    return (
-        (F.col("IsDefaultAnalysis") == DEFAULT_ANALYSIS)
-        & (F.col("AnalysisType") == ANALYSIS_TYPE)
-        & equals_ci("Vendor", VENDOR)
-    )
+def analysis_ok(activity: DataFrame) -> F.Column:
+    """Default analysis of type 12 by vendor AIR (text ignoring case and trailing blanks)."""
+    cond = F.lit(True)
+    for col, value in ANALYSIS_FILTER.items():
+        cond = cond & equal_to(activity, col, value)
+    return cond
 
 
 def layer_terms(terms: DataFrame, activity: DataFrame) -> DataFrame:
     """Layer-1 terms rows joined to every qualifying analysis row (fan-out kept)."""
-    t = terms.where(F.col("InuringSequenceNumber") == F.lit(LAYER))
-    a = activity.where(analysis_ok()).select("AcctGrpId", "ActivityID")
+    t = where_equal(terms, {"InuringSequenceNumber": LAYER})
+    a = activity.where(analysis_ok(activity)).select("AcctGrpId", "ActivityID")
     return t.join(
         a, (t["ILSInstrumentID"] == a["AcctGrpId"]) & (t["AnalysisSID"] == a["ActivityID"])
     ).drop("AcctGrpId", "ActivityID")
