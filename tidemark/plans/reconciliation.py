@@ -252,12 +252,14 @@ def principal_break_age(spark: SparkSession, tables_dir: str, as_of: _dt.date =
     )
     newest_first = Window.partitionBy("ILSInstrumentID").orderBy(F.col(DATE).desc())
     fixed_since = F.sum(1 - F.col("_broken")).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
-    runs = per_date.withColumn("_fixed", fixed_since).withColumn("_rank", F.row_number().over(newest_first))
-    trailing = runs.where(F.col("_fixed") == 0)
-    latest = trailing.where(F.col("_rank") == 1).select("ILSInstrumentID", F.col(DATE).alias("latest_date"), "NotionalOutstanding", "PrincipalAmount")
-    spans = trailing.groupBy("ILSInstrumentID").agg(F.min(DATE).alias("open_since"), F.count(F.lit(1)).alias("dates_open"))
-    return latest.join(spans, "ILSInstrumentID").select(
-        "ILSInstrumentID", "open_since", "latest_date", "dates_open", "NotionalOutstanding", "PrincipalAmount"
+    trailing = per_date.withColumn("_fixed", fixed_since).where(F.col("_fixed") == 0)
+    newest = F.max(F.struct(F.col(DATE), F.col("NotionalOutstanding"), F.col("PrincipalAmount")))
+    runs = trailing.groupBy("ILSInstrumentID").agg(
+        F.min(DATE).alias("open_since"), F.count(F.lit(1)).alias("dates_open"), newest.alias("_n")
+    )
+    return runs.select(
+        "ILSInstrumentID", "open_since", F.col(f"_n.{DATE}").alias("latest_date"), "dates_open",
+        F.col("_n.NotionalOutstanding").alias("NotionalOutstanding"), F.col("_n.PrincipalAmount").alias("PrincipalAmount"),
     )
 
 
