@@ -113,3 +113,18 @@ def test_wrapped_labels_fit_and_keep_every_character(spark, rows):
         assert all(len(x) <= 15 for x in lines)
         source = " ".join(x for x in [bond, status] if x is not None)
         assert "".join(r.l.replace("<br>", "").split()) == "".join(source.split())
+
+
+row_values = st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.sampled_from([None, "a", "A"])), max_size=30)
+
+
+@SETTINGS
+@given(row_values)
+def test_repeated_rows_match_exact_grouping(spark, rows):
+    from collections import Counter
+
+    from tidemark.plans.feeds import repeated_rows
+
+    df = spark.createDataFrame(rows, "x int, y string")
+    got = {(r.x, r.y): r.copies for r in repeated_rows(df).collect()}
+    assert got == {k: n for k, n in Counter(rows).items() if n >= 2}

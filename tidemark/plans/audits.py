@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.config import DEFAULT_AS_OF, output_root
 from tidemark.functions.text import bond_key, in_ci
 from tidemark.operators.filters import where_equal
+from tidemark.plans.feeds import repeated_rows
 from tidemark.plans.book import ACTIVE_STATUSES, LAYER, analysis_ok, book_tables, instrument_checks, layer_terms, sponsor_ok
 from tidemark.sources.sinks import dated_path, write_table
 from tidemark.sources.tables import load
@@ -124,9 +125,7 @@ def master_checks(sponsors: DataFrame, instruments: DataFrame, terms: DataFrame,
         )
 
     def beyond_first_copy(df: DataFrame) -> DataFrame:
-        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("v")
-        )
+        return repeated_rows(df).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("v"))
 
     checks = [
         ("sponsorlookup", "duplicate_key", repeated_keys(sponsors, ["SponsorID"])),

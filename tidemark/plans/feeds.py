@@ -21,15 +21,27 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Groups of rows identical in every column (NULL equal to NULL), with ``copies`` >= 2.
+
+    Two passes keep the wide rows out of the big shuffle: first only a 64-bit hash of each row
+    is counted (a partial aggregate over 8-byte keys), then only rows whose hash occurs more
+    than once are grouped on all their columns. Hash collisions are harmless: the second,
+    exact grouping separates rows that merely share a hash.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    hashed = df.withColumn("_h", F.xxhash64(*cols))
+    candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    repeated = hashed.join(candidates, "_h", "left_semi").drop("_h")
+    return repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+
+
 def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of rows identical in every column (NULL equal to NULL) delivered two or more times."""
+    """Groups of rows delivered more than once, identical in every column, in each feed."""
     parts = []
     for name in FEEDS:
-        feed = load(spark, tables_dir, name)
-        groups = feed.groupBy(*[F.col(f"`{c}`") for c in feed.columns]).agg(F.count(F.lit(1)).alias("copies"))
-        parts.append(
-            groups.where(F.col("copies") >= 2).select(F.lit(name).alias("feed"), "CUSIP", DATE, "LoadedAt", "copies")
-        )
+        groups = repeated_rows(load(spark, tables_dir, name))
+        parts.append(groups.select(F.lit(name).alias("feed"), "CUSIP", DATE, "LoadedAt", "copies"))
     return _union(parts)
 
 
