@@ -1,0 +1,41 @@
+"""Heavy-hitter sketch: frequent keys found in one pass with a bounded shuffle.
+
+Each task counts its keys and keeps only those above ``rows_in_task / k``; at most ``k`` keys per
+task reach the shuffle, where the kept counts are summed. A key loses at most
+``rows_in_task / k`` in each task that drops it, so every estimate is low by at most
+``total_rows / k``, and any key holding more than ``1 / k`` of all rows survives in at least one
+task. The counting inside a task runs on Arrow batches with pandas.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _task_summary(k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[str, int] = {}
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            for key, n in batch["key"].value_counts(dropna=True).items():
+                counts[key] = counts.get(key, 0) + int(n)
+        floor = rows / k
+        kept = [(key, n) for key, n in counts.items() if n > floor]
+        yield pd.DataFrame(kept, columns=["key", "n"])
+
+    return summarize
+
+
+def frequent_keys(keys: DataFrame, k: int) -> DataFrame:
+    """``key, estimate`` for the keys of a one-column frame (``key``, NULLs allowed, counted in
+    the total but never reported) that may exceed ``1 / k`` of all rows.
+
+    ``estimate`` undercounts by at most ``total_rows / k``; every key above that share is listed.
+    """
+    summaries = keys.select(F.col("key").cast("string")).mapInPandas(_task_summary(k), "key string, n long")
+    return summaries.groupBy("key").agg(F.sum("n").alias("estimate"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import MICROS_PER_DAY
 from tidemark.functions.text import bond_key, book_key
+from tidemark.operators.sketches import frequent_keys
 from tidemark.operators.snapshots import DATE
 from tidemark.plans.book import ACTIVE_BOOK_CTE, load_active_book
 from tidemark.schemas import FEEDS
@@ -193,21 +195,27 @@ def approx_price_quantiles_by_date(spark: SparkSession, tables_dir: str, accurac
     )
 
 
-def approx_heavy_quoted_bonds(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Bonds holding at least ``min_share`` of all mark rows, with their share.
+def approx_heavy_quoted_bonds(
+    spark: SparkSession, tables_dir: str, min_share: float = 0.01, tolerance: float = 0.05
+) -> DataFrame:
+    """Bonds holding at least ``min_share`` of all mark rows, with their estimated share.
 
-    One pass over the identifier column feeds a partial aggregate per bond (a hot bond costs one
-    row per input partition in the shuffle). The total row count is a scalar subquery over a
-    scan that reads no column, which Parquet answers from its row-group metadata.
+    One pass with a heavy-hitter sketch (``operators.sketches``): each task ships at most
+    ``k = 1 / (min_share * tolerance)`` candidate bonds, so a long tail of rarely quoted bonds
+    never reaches the shuffle. Estimates are low by at most ``min_share * tolerance`` of all
+    rows; a bond is listed when its estimate reaches ``min_share * (1 - tolerance)``. Hence
+    every bond at or above ``min_share`` is listed, no bond below ``min_share * (1 - 2 *
+    tolerance)`` is, and listed shares are within ``tolerance`` (relative) of the truth. The
+    total row count comes from Parquet metadata (a scan that reads no column).
     """
     marks = load(spark, tables_dir, "dealer_marks")
     total = marks.select(F.count(F.lit(1))).scalar()
-    per_bond = (
-        marks.where(F.col("CUSIP").isNotNull())
-        .groupBy(bond_key("CUSIP").alias("cusip"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+    k = int(math.ceil(1 / (min_share * tolerance)))
+    estimates = frequent_keys(marks.select(bond_key("CUSIP").alias("key")), k)
+    share = F.col("estimate") / total
+    return estimates.where(share >= min_share * (1 - tolerance)).select(
+        F.col("key").alias("cusip"), share.alias("row_share")
     )
-    return per_bond.select("cusip", (F.col("_n") / total).alias("row_share")).where(F.col("row_share") >= min_share)
 
 
 _FEED_COLUMNS = {
