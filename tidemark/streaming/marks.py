@@ -61,10 +61,10 @@ def _upsert_latest(table_path: str):
             touched = updates.select("bucket").distinct()
             current = spark.read.parquet(table_path).join(touched, "bucket", "left_semi")
             kept = current.join(updates.select("cusip"), "cusip", "left_anti")
-            merged = updates.unionByName(kept.select(*updates.columns))
+            # The rewrite replaces buckets this plan reads: materialise it first.
+            merged = updates.unionByName(kept.select(*updates.columns)).checkpoint(eager=True)
         else:
             merged = updates
-        merged = merged.checkpoint(eager=True)
         (
             merged.repartition("bucket", "cusip")
             .write.mode("overwrite")
