@@ -25,7 +25,8 @@ from tidemark.plans.book import ACTIVE_BOOK_CTE, load_active_book
 from tidemark.schemas import DEALER_MARKS
 
 LATEST_COLUMNS = ["cusip", DATE, "NotionalOutstanding", "MidPrice", "Coupon", "LoadedAt"]
-BUCKETS = 16
+# Hash buckets of the latest-mark table; an upsert rewrites only the buckets its batch touches.
+BUCKETS = 64
 
 
 def mark_stream(spark: SparkSession, source_dir: str, pattern: str = "dealer_marks*.parquet", max_files: int | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _upsert_latest(table_path: str):
+def _upsert_latest(table_path: str, buckets: int = BUCKETS):
     """foreachBatch sink: replace the rows of the bonds updated in this micro-batch.
 
     The streaming aggregate emits each updated bond's running best row, which already accounts
@@ -56,7 +57,7 @@ def _upsert_latest(table_path: str):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.withColumn("bucket", F.pmod(F.xxhash64("cusip"), F.lit(BUCKETS)).cast("int"))
+        updates = batch.withColumn("bucket", F.pmod(F.xxhash64("cusip"), F.lit(buckets)).cast("int"))
         if _exists(spark, table_path):
             touched = updates.select("bucket").distinct()
             current = spark.read.parquet(table_path).join(touched, "bucket", "left_semi")
@@ -79,6 +80,7 @@ def _upsert_latest(table_path: str):
 def run_latest_marks(
     spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
     pattern: str = "dealer_marks*.parquet", max_files: int | None = None, trigger: dict | None = None,
+    buckets: int = BUCKETS,
 ) -> None:
     """Keep ``table_path`` holding each bond's latest mark: newest date, then latest load, then
     the greatest row. A late row for an older date never displaces a newer one."""
@@ -90,7 +92,7 @@ def run_latest_marks(
         "cusip", *[F.col(f"_b.{c}").alias(c) for c in LATEST_COLUMNS[1:]]
     )
     q = _start(
-        latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_latest(table_path)),
+        latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_latest(table_path, buckets)),
         trigger,
     )
     q.awaitTermination()
