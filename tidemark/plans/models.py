@@ -153,16 +153,16 @@ def redemption_features(marks: DataFrame, instruments: DataFrame, terms: DataFra
 
 
 def fit_redemption_model(train: DataFrame):
-    """Logistic regression on standardised features (distributed L-BFGS in Spark ML)."""
+    """Logistic regression (distributed L-BFGS in Spark ML); features are standardised inside
+    the optimiser, so no separate scaling pass is needed."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
 
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_x"),
-            LogisticRegression(featuresCol="_x", labelCol="stopped", maxIter=50, regParam=0.01),
+            VectorAssembler(inputCols=FEATURES, outputCol="_x"),
+            LogisticRegression(featuresCol="_x", labelCol="stopped", maxIter=50, regParam=0.01, standardization=True),
         ]
     )
     return pipeline.fit(train)
