@@ -1,4 +1,4 @@
-"""Small literal tables in the book's declared schemas, for unit tests."""
+"""Small literal tables in the book's declared schemas, for unit tests; every value is made up."""
 
 import datetime as dt
 from decimal import Decimal

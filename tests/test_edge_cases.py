@@ -1,4 +1,7 @@
-"""Hand-built edge cases of the book filters, snapshots, latest-per-key and change rules."""
+"""Hand-built edge cases of the book filters, snapshots, latest-per-key and change rules.
+
+All names, identifiers and prices below are made up for the tests.
+"""
 
 import datetime as dt
 
