@@ -15,6 +15,7 @@ QUERIES = {
     "stale_active_bonds": reconciliation.stale_active_bonds,
     "expired_active_bonds": reconciliation.expired_active_bonds,
     "principal_break_age": reconciliation.principal_break_age,
+    "spread_break_age": reconciliation.spread_break_age,
     "sponsor_break_summary": reconciliation.sponsor_break_summary,
     "book_filter_audit": audits.book_filter_audit,
     "shared_identifiers": audits.shared_identifiers,

@@ -222,64 +222,92 @@ FROM active_book WHERE ExpirationDate < DATE '2024-06-28'
 """
 
 
-def principal_break_age(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """How long each open principal break has been open.
-
-    For every active instrument and marks date on or before the run date on which it was
-    compared (book principal and feed notional both present), the date counts as broken when
-    any compared pair differs. An instrument broken on its newest compared date is listed with
-    the first date of its current unbroken run of broken dates (dates it was not quoted are
-    skipped, not counted as fixed), the run's length in compared dates, and the notional and
-    principal of that newest date (smallest of each when several rows compare).
-
-    The feed side is reduced to (bond, date, notional) before the join and the per-instrument
-    windows run over one row per compared date.
+def break_age(book: DataFrame, feed: DataFrame, as_of: _dt.date, book_col: str, feed_col: str) -> DataFrame:
+    """How long each open break between a book value and a feed value has been open.
+
+    For every active instrument and feed date on or before the run date on which it was
+    compared (both values present), the date counts as broken when any compared pair differs.
+    An instrument broken on its newest compared date is listed with the first date of its
+    current unbroken run of broken dates (dates it was not quoted are skipped, not counted as
+    fixed), the run's length in compared dates, and the feed and book values of the newest date
+    (smallest of each when several rows compare).
+
+    The feed side is reduced to (bond, date, value) before the join, and the per-instrument
+    window runs over one row per compared date.
     """
-    book = load_active_book(spark, tables_dir).where(F.col("PrincipalAmount").isNotNull())
-    marks = load(spark, tables_dir, "dealer_marks").where(
-        F.col("NotionalOutstanding").isNotNull() & (F.col(DATE) <= lit_date(as_of))
+    b = (
+        book.where(F.col(book_col).isNotNull())
+        .select(book_key("CUSIP_ID").alias("_bk"), "ILSInstrumentID", book_col)
+        .distinct()
+    )
+    f = (
+        feed.where(F.col(feed_col).isNotNull() & (F.col(DATE) <= lit_date(as_of)))
+        .select(book_key("CUSIP").alias("_bk"), DATE, feed_col)
+        .where(F.col("_bk").isNotNull())
+        .distinct()
     )
-    feed = marks.select(book_key("CUSIP").alias("_bk"), DATE, "NotionalOutstanding").where(F.col("_bk").isNotNull()).distinct()
-    b = book.select(book_key("CUSIP_ID").alias("_bk"), "ILSInstrumentID", "PrincipalAmount").distinct()
     per_date = (
-        feed.join(b, "_bk")
+        f.join(b, "_bk")
         .groupBy("ILSInstrumentID", DATE)
         .agg(
-            F.max((F.col("NotionalOutstanding") != F.col("PrincipalAmount")).cast("int")).alias("_broken"),
-            F.min("NotionalOutstanding").alias("NotionalOutstanding"),
-            F.min("PrincipalAmount").alias("PrincipalAmount"),
+            F.max((F.col(feed_col) != F.col(book_col)).cast("int")).alias("_broken"),
+            F.min(feed_col).alias(feed_col),
+            F.min(book_col).alias(book_col),
         )
     )
     newest_first = Window.partitionBy("ILSInstrumentID").orderBy(F.col(DATE).desc())
     fixed_since = F.sum(1 - F.col("_broken")).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
     trailing = per_date.withColumn("_fixed", fixed_since).where(F.col("_fixed") == 0)
-    newest = F.max(F.struct(F.col(DATE), F.col("NotionalOutstanding"), F.col("PrincipalAmount")))
+    newest = F.max(F.struct(F.col(DATE), F.col(feed_col), F.col(book_col)))
     runs = trailing.groupBy("ILSInstrumentID").agg(
         F.min(DATE).alias("open_since"), F.count(F.lit(1)).alias("dates_open"), newest.alias("_n")
     )
     return runs.select(
         "ILSInstrumentID", "open_since", F.col(f"_n.{DATE}").alias("latest_date"), "dates_open",
-        F.col("_n.NotionalOutstanding").alias("NotionalOutstanding"), F.col("_n.PrincipalAmount").alias("PrincipalAmount"),
+        F.col(f"_n.{feed_col}").alias(feed_col), F.col(f"_n.{book_col}").alias(book_col),
     )
 
 
-PRINCIPAL_BREAK_AGE_SQL = f"""
-WITH {ACTIVE_BOOK_CTE},
-feed AS (SELECT DISTINCT upper(rtrim(CUSIP)) AS k, DateOfIndication, NotionalOutstanding FROM dealer_marks
-         WHERE NotionalOutstanding IS NOT NULL AND DateOfIndication <= DATE '2024-06-28' AND CUSIP IS NOT NULL),
-b AS (SELECT DISTINCT upper(rtrim(CUSIP_ID)) AS k, ILSInstrumentID, PrincipalAmount FROM active_book
-      WHERE PrincipalAmount IS NOT NULL AND CUSIP_ID IS NOT NULL AND rtrim(CUSIP_ID) <> ''),
-d AS (SELECT ILSInstrumentID, DateOfIndication, max(CAST(NotionalOutstanding <> PrincipalAmount AS INTEGER)) AS broken,
-             min(NotionalOutstanding) AS n, min(PrincipalAmount) AS p
+def principal_break_age(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Since when each active instrument's principal has disagreed with its marks' notional."""
+    return break_age(
+        load_active_book(spark, tables_dir), load(spark, tables_dir, "dealer_marks"), as_of,
+        "PrincipalAmount", "NotionalOutstanding",
+    )
+
+
+def spread_break_age(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Since when each active instrument's spread has disagreed with the vendor's floating spread."""
+    return break_age(
+        load_active_book(spark, tables_dir), load(spark, tables_dir, "vendor_spreads"), as_of,
+        "PercentAnnualSpread", "FLT_SPREAD",
+    )
+
+
+_BREAK_AGE_SQL = """
+WITH {cte},
+feed AS (SELECT DISTINCT upper(rtrim(CUSIP)) AS k, DateOfIndication, {feed_col} FROM {feed}
+         WHERE {feed_col} IS NOT NULL AND DateOfIndication <= DATE '2024-06-28' AND CUSIP IS NOT NULL),
+b AS (SELECT DISTINCT upper(rtrim(CUSIP_ID)) AS k, ILSInstrumentID, {book_col} FROM active_book
+      WHERE {book_col} IS NOT NULL AND CUSIP_ID IS NOT NULL AND rtrim(CUSIP_ID) <> ''),
+d AS (SELECT ILSInstrumentID, DateOfIndication, max(CAST({feed_col} <> {book_col} AS INTEGER)) AS broken,
+             min({feed_col}) AS fv, min({book_col}) AS bv
       FROM feed JOIN b USING (k) GROUP BY 1, 2),
 r AS (SELECT *, sum(1 - broken) OVER (PARTITION BY ILSInstrumentID ORDER BY DateOfIndication DESC ROWS UNBOUNDED PRECEDING) AS fixed,
              row_number() OVER (PARTITION BY ILSInstrumentID ORDER BY DateOfIndication DESC) AS rn FROM d),
 t AS (SELECT * FROM r WHERE fixed = 0)
-SELECT l.ILSInstrumentID, s.open_since, l.DateOfIndication AS latest_date, s.dates_open, l.n AS NotionalOutstanding, l.p AS PrincipalAmount
+SELECT l.ILSInstrumentID, s.open_since, l.DateOfIndication AS latest_date, s.dates_open, l.fv AS {feed_col}, l.bv AS {book_col}
 FROM (SELECT * FROM t WHERE rn = 1) l
 JOIN (SELECT ILSInstrumentID, min(DateOfIndication) AS open_since, CAST(count(*) AS BIGINT) AS dates_open FROM t GROUP BY 1) s USING (ILSInstrumentID)
 """
 
+PRINCIPAL_BREAK_AGE_SQL = _BREAK_AGE_SQL.format(
+    cte=ACTIVE_BOOK_CTE, feed="dealer_marks", feed_col="NotionalOutstanding", book_col="PrincipalAmount"
+)
+SPREAD_BREAK_AGE_SQL = _BREAK_AGE_SQL.format(
+    cte=ACTIVE_BOOK_CTE, feed="vendor_spreads", feed_col="FLT_SPREAD", book_col="PercentAnnualSpread"
+)
+
 
 def sponsor_break_summary(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per sponsor, the run date's principal and spread breaks and the instruments behind them.
