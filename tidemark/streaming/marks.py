@@ -26,7 +26,7 @@ from tidemark.schemas import DEALER_MARKS
 
 LATEST_COLUMNS = ["cusip", DATE, "NotionalOutstanding", "MidPrice", "Coupon", "LoadedAt"]
 # Hash buckets of the latest-mark table; an upsert rewrites only the buckets its batch touches.
-BUCKETS = 64
+BUCKETS = 16
 
 
 def mark_stream(spark: SparkSession, source_dir: str, pattern: str = "dealer_marks*.parquet", max_files: int | None = None) -> DataFrame:
@@ -67,7 +67,8 @@ def _upsert_latest(table_path: str, buckets: int = BUCKETS):
         else:
             merged = updates
         (
-            merged.repartition("bucket", "cusip")
+            # One task per bucket: a bucket holds 1/BUCKETS of the bonds, one row each.
+            merged.repartition("bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
