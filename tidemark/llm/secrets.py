@@ -1,0 +1,124 @@
+"""Secret scanning with a random forest that removes false positives.
+
+Candidates are long words with digits or capitals: keys and passwords, but also card numbers,
+addresses and codes. A random forest on length, character transitions, dictionary coverage,
+path-likeness and neighbouring words tells them apart. Everything runs as Spark SQL and Spark ML.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.llm.quality import WHITE
+from tidemark.llm.tables import free_name, read, stored
+
+MIN_LENGTH = 12
+#: Labelled findings the forest is fitted on, of each label, chosen by a hash.
+MAX_LABELLED = 20_000
+DICTIONARY = 200
+NAMES = "(?i)(pass|pwd|secret|token|api.?key|access.?key|auth|credential)"
+MARK = "[secret]"
+
+
+def candidates(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """One row per suspicious word of every whole text: ``id``, ``position``, ``name``, ``value``, neighbours.
+
+    ``value`` is the word without quotes, closing punctuation and a leading ``name=``. Null and
+    empty texts have none.
+    """
+    text = F.coalesce("text", F.lit(""))
+    for c in WHITE[:-1]:
+        text = F.replace(text, F.lit(c), F.lit(" "))
+    words = documents.select(F.col(f"`{id_column}`").alias("id"), F.split(text, " ").alias("words"))
+
+    def suspicious(w: Column) -> Column:
+        return (F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]|^[^a-z]{16,}$") & w.rlike(f"[A-Za-z0-9_+/.-]{{{MIN_LENGTH},}}")
+
+    found = words.select("id", "words", F.explode(
+        F.filter(F.transform("words", lambda w, i: F.when(suspicious(w), F.struct(w.alias("word"), i.alias("position")))), lambda s: s.isNotNull())
+    ).alias("c"))
+    near = found.select(
+        "id", "c.position", "c.word",
+        F.concat_ws(" ", F.get("words", F.col("c.position") - 2), F.get("words", F.col("c.position") - 1)).alias("before"),
+        F.coalesce(F.get("words", F.col("c.position") + 1), F.lit("")).alias("after"),
+    )
+    value = F.regexp_extract("word", f"([A-Za-z0-9_+/.-]{{{MIN_LENGTH},}}=*)[^A-Za-z0-9]*$", 1)
+    return near.withColumn("value", F.regexp_replace(value, "[.]+$", "")).where(F.length("value") >= MIN_LENGTH).withColumn(
+        "name", F.expr("substring(word, 1, instr(word, value) - 1)")
+    )
+
+
+def known_formats() -> Column:
+    """1 for words in a format that only credentials have, 0 for plain numbers and addresses, else null."""
+    named = F.col("name").rlike(NAMES) | (F.col("before").rlike(NAMES) & F.col("before").rlike("[=:]$"))
+    issued = F.col("value").rlike("^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abps]-[0-9A-Za-z-]{10,}$|^sk_live_[0-9A-Za-z]{16,}$")
+    plain = F.col("value").rlike("^[0-9./-]+$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[A-Z]+$|^(https?:|www[.])") | F.col("word").contains("@")
+    return F.when(issued | named & F.col("value").rlike("[0-9]"), 1).when(plain, 0)
+
+
+def _features(rows: DataFrame, dictionary: list[str]) -> tuple[DataFrame, list[str]]:
+    value, n = F.col("value"), F.length("value").cast("double")
+    runs = value
+    for kind, one in (("[0-9]+", "0"), ("[a-z]+", "a"), ("[A-Z]+", "A")):
+        runs = F.regexp_replace(runs, kind, one)
+    left = F.aggregate(F.array(*map(F.lit, dictionary or [" "])), F.lower("value"), lambda v, w: F.replace(v, w, F.lit("")))
+    columns = {
+        "f_length": n,
+        "f_transitions": F.length(runs) / n,
+        "f_digits": F.length(F.regexp_replace("value", "[^0-9]", "")) / n,
+        "f_capitals": F.length(F.regexp_replace("value", "[^A-Z]", "")) / n,
+        "f_hex": F.length(F.regexp_replace("value", "[^0-9a-f]", "")) / n,
+        "f_dictionary": 1 - F.length(left) / n,
+        "f_path": (F.col("word").contains("/") | F.col("word").rlike("[a-z][.][a-z]")).cast("double"),
+        "f_named": (F.col("name").rlike(NAMES) | F.col("before").rlike(NAMES)).cast("double"),
+        "f_assigned": (F.col("name").rlike("[=:]") | F.col("before").rlike("[=:]$")).cast("double"),
+    }
+    return rows.select("*", *(c.alias(k) for k, c in columns.items())), list(columns)
+
+
+def scan(documents: DataFrame, findings: Column | None = None, threshold: float = 0.5, id_column: str = "doc_id") -> DataFrame:
+    """Candidates with the forest's ``probability`` of being a secret and the verdict ``secret``.
+
+    ``findings`` labels candidates 1, 0 or null from their columns; default: ``known_formats``.
+    The dictionary is the commonest short words next to candidates. Without findings of both
+    labels there is nothing to learn, and a candidate's own label decides (null: no secret).
+    """
+    found = stored(candidates(documents, id_column), "secret-candidates")
+    near = found.select(F.lower("after").alias("w")).where(F.col("w").rlike("^[^0-9=:]{3,8}$")).groupBy("w").count()
+    dictionary = [r["w"] for r in near.orderBy(F.desc("count"), "w").limit(DICTIONARY).collect()]
+    featured, names = _features(found.withColumn("label", (known_formats() if findings is None else findings).cast("double")), dictionary)
+    rows = stored(VectorAssembler(inputCols=names, outputCol="features").transform(featured).drop(*names), "secret-features")
+    turn = F.xxhash64("id", "position", "word")
+    parts = [rows.where(F.col("label") == y).orderBy(turn).limit(MAX_LABELLED) for y in (0, 1)]
+    training = stored(parts[0].union(parts[1]).select("features", "label"), "secret-findings")
+    if training.select("label").distinct().count() < 2:
+        scored = rows.withColumn("probability", F.coalesce("label", F.lit(0.0)))
+    else:
+        model = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, probabilityCol="chances").fit(training)
+        scored = model.transform(rows).withColumn("probability", vector_to_array("chances")[1])
+    return scored.select("id", "position", "value", "before", "label", "probability", (F.col("probability") >= threshold).alias("secret"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate secret in ``documents``: where it is, how it starts, and how likely it is one."""
+    found = scan(read(spark, tables_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), "position", F.substring("value", 1, 4).alias("starts_with"),
+        F.length("value").alias("length"), "probability", "secret",
+    )
+
+
+def without_secrets(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``documents`` with every secret in ``text`` replaced by ``[secret]``; no row is dropped."""
+    key, values = free_name(documents, "id"), free_name(documents, "secrets")
+    found = scan(documents, id_column=id_column).where("secret").groupBy(F.col("id").alias(key)).agg(
+        # Longest first, so that no secret is cut by another one inside it.
+        F.sort_array(F.collect_set(F.struct(F.length("value"), F.col("value").alias("value"))), asc=False)["value"].alias(values)
+    )
+    joined = documents.join(found, F.col(f"`{id_column}`") == F.col(key), "left")
+    clean = F.aggregate(F.coalesce(values, F.array().cast("array<string>")), F.col("text"), lambda t, v: F.replace(t, v, F.lit(MARK)))
+    return joined.select(*((clean.alias(c) if c == "text" else F.col(f"`{c}`")) for c in documents.columns))
