@@ -47,11 +47,11 @@ class ProductCode:
         self.threshold = DEVIATIONS / np.sqrt(dimension)
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, filter) for every filter that each unit vector passes, and at least its best one."""
+        """(row, filter) for every filter that each unit vector passes."""
         turned = vectors @ self.rotation
         scores = [turned[:, cut] @ w.T for cut, w in zip(self.cuts, self.words)]
         rest = np.cumsum([s.max(axis=1) for s in scores[::-1]], axis=0)[::-1]
-        limit = np.minimum(self.threshold, rest[0] - 1e-9)
+        limit = np.minimum(self.threshold, 0.8 * rest[0])  # vectors far from all directions list their best ones
         row, code, total = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
         for b in range(BLOCKS):
             # Go on only with prefixes that the best words of the later blocks can still lift over the limit.

@@ -61,7 +61,8 @@ def mix(
     Sizes are characters, at least one a document. A null source is a source of its own; sources
     missing from ``weights`` have weight 0 and leave the mix. Rows equal in id and text draw the same
     number of copies. Sources are few: their sizes and rates pass through the driver. An empty
-    table gives an empty result. ``copy_column`` None leaves the number out.
+    table gives an empty result. ``copy_column`` None leaves the number out; a name that the
+    documents use already becomes ``__copy``.
     """
     source, doc = F.col(f"`{source_column}`"), F.col(f"`{id_column}`")
     length = F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("double")
@@ -75,9 +76,8 @@ def mix(
     drawn = documents.join(table, source.cast("string").eqNullSafe(F.col(key)), "left")
     draw = uniform(seed, doc, F.xxhash64("text"))
     number = F.size(F.filter(copies, lambda c: c <= draw))
-    copy = copy_column or free_name(documents, "copy")
-    if copy in documents.columns:
-        raise ValueError(f"documents already have a column {copy}; pass another copy_column")
+    taken = copy_column is None or copy_column.lower() in {c.lower() for c in documents.columns}
+    copy = free_name(documents, "copy") if taken else copy_column
     spread = drawn.withColumn(copies, number).where(F.col(copies) > 0).select(
         *(F.col(f"`{c}`") for c in documents.columns), F.explode(F.sequence(F.lit(0), F.col(copies) - 1)).alias(copy)
     )

@@ -53,10 +53,10 @@ def candidates(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def known_formats() -> Column:
-    """1 for words in a format that only credentials have, 0 for plain numbers and addresses, else null."""
+    """1 for words in a format that only credentials have, 0 for plain numbers, ids, hosts and addresses, else null."""
     named = F.col("name").rlike(NAMES) | (F.col("before").rlike(NAMES) & F.col("before").rlike("[=:]$"))
     issued = F.col("value").rlike("^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abps]-[0-9A-Za-z-]{10,}$|^sk_live_[0-9A-Za-z]{16,}$")
-    plain = F.col("value").rlike("^[0-9./-]+$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[A-Z]+$|^(https?:|www[.])") | F.col("word").contains("@")
+    plain = F.col("value").rlike("^[0-9./-]+$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[A-Z]+$|^([A-Za-z0-9_-]+[./])+[a-z]{2,}$") | F.col("word").contains("@")
     return F.when(issued | named & F.col("value").rlike("[0-9]"), 1).when(plain, 0)
 
 

@@ -79,16 +79,16 @@ def section_tokens(documents: DataFrame, rank_file: str, rule: str = "first", id
         for batch in batches:
             for part, data, offsets in slices(batch, 1):
                 columns: list[list[np.ndarray]] = [[] for _ in names]
-                for doc, a, b in zip(part.column(0).to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+                for doc, a, b in zip(range(part.num_rows), offsets[:-1].tolist(), offsets[1:].tolist()):
                     own = data[a:b]
                     bounds = _line_bounds(own)
                     ids = np.array(encoder.encode_ordinary(own.tobytes().decode()), np.int64)
                     tokens, crossing = allocate(size[ids], bounds, len(own), rule)
                     chars = np.append(0, np.cumsum((own & 0xC0) != 0x80))[np.append(bounds, len(own))]
-                    ids_ = np.full(len(bounds), -1 if doc is None else doc)
-                    for c, x in zip(columns, (ids_, np.arange(len(bounds)), chars[:-1], chars[1:], tokens, crossing)):
+                    for c, x in zip(columns, (np.full(len(bounds), doc), np.arange(len(bounds)), chars[:-1], chars[1:], tokens, crossing)):
                         c.append(x)
                 arrays = [pa.array(np.concatenate(c)).cast(t) for c, t in zip(columns, schema.types)]
+                arrays[0] = part.column(0).take(arrays[0])
                 yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     return rows.mapInArrow(count, ", ".join(f"{n} {'int' if n == 'section' else 'long'}" for n in names))
