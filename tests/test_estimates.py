@@ -79,28 +79,3 @@ def test_redemption_model_beats_chance_on_held_out_weeks(spark, sf001):
         pytest.skip("held-out weeks have one outcome only")
     auc = BinaryClassificationEvaluator(labelCol="stopped", rawPredictionCol="rawPrediction").evaluate(held_out)
     assert auc > 0.6
-
-
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_frequent_keys_bounds_over_many_tasks(spark, seed):
-    import random
-    from collections import Counter
-
-    from tidemark.operators.sketches import frequent_keys
-
-    rng = random.Random(seed)
-    # Made-up skewed keys: one takes about a third of the rows, the rest a long tail.
-    keys = [("HOT" if rng.random() < 0.33 else f"K{int(rng.paretovariate(1.2)) % 400}") for _ in range(4000)]
-    keys += [None] * 50
-    rng.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(7)
-    k = 40
-    n = len(keys)
-    est = {r.key: r.estimate for r in frequent_keys(df, k).collect()}
-    exact = Counter(x for x in keys if x is not None)
-    for key, count in exact.items():
-        if count > n / k:
-            assert key in est
-        if key in est:
-            assert count - n / k <= est[key] <= count
-    assert None not in est

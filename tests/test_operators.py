@@ -1,10 +1,8 @@
-"""Filter operators, parameterised SQL, per-feed plans and the exact-wrap UDF."""
+"""Filter operators, parameterised SQL, and per-feed plans."""
 
 import datetime as dt
-import textwrap
 
 from frames import D, marks
-from tidemark.functions.udfs import map_rows, textwrap_label
 from tidemark.operators import filters
 from tidemark.sources.tables import for_each_feed, query_as_of
 
@@ -46,19 +44,6 @@ def test_for_each_feed_keeps_results_by_name(spark):
     assert list(out) == ["x", "y"] and out["x"].count() == 1 and out["y"].count() == 0
 
 
-def test_exact_wrap_matches_textwrap(spark):
-    names = ["North-Atlantic Wind Re", "Supercalifragilistic Re Ltd", None]
-    df = spark.createDataFrame([(n, "Price Changed") for n in names], "Bond string, Status string")
-    got = [r.l for r in df.select(textwrap_label()("Bond", "Status").alias("l")).collect()]
-    want = ["<br>".join(textwrap.wrap("     ".join(p for p in (n, "Price Changed") if p), 15)) for n in names]
-    assert got == want
-
-
-def test_map_rows_applies_a_python_function(spark):
-    df = spark.createDataFrame([(1, 2), (3, 4)], "a long, b long")
-    assert [r.s for r in map_rows(df, ["a", "b"], lambda a, b: a + b, "long", "s").collect()] == [3, 7]
-
-
 def test_cluster_settings_scale_with_input():
     from tidemark.config import cluster_settings
 

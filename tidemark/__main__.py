@@ -22,7 +22,6 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--tables", required=True, help="folder with one Parquet extract per table")
     daily.add_argument("--out", required=True, help="root folder of the dated reports")
     daily.add_argument("--as-of", default=None, help="run date YYYY-MM-DD (default today)")
-    daily.add_argument("--force", action="store_true", help="rewrite reports already completed")
     query = sub.add_parser("query", help="run one query and print or save its rows")
     query.add_argument("name")
     query.add_argument("--tables", required=True)
@@ -42,11 +41,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "daily":
         from tidemark.plans.jobs import daily_reports
 
-        daily_reports(spark, args.tables, as_date(args.as_of), args.out, args.force).show(truncate=False)
+        daily_reports(spark, args.tables, as_date(args.as_of), args.out).show(truncate=False)
     else:
-        from tidemark.plans import catalog
+        from tidemark.plans.catalog import find
 
-        df = catalog.QUERIES[args.name](spark, args.tables)
+        df = find(args.name)(spark, args.tables)
         if args.save:
             df.write.mode("overwrite").parquet(args.save)
         else:

@@ -63,12 +63,12 @@ def group_key(c: ColumnOrName) -> Column:
 def wrap_text(c: ColumnOrName, width: int = 15, sep: str = "<br>") -> Column:
     """Word-wrap text into lines of at most ``width`` characters joined by ``sep``.
 
-    Lines break at blanks where possible; a word longer than ``width`` is split. Runs on the
+    Lines break at blanks where possible; tabs and line breaks count as blanks; a word longer than ``width`` is split. Runs on the
     JVM: every greedy line is one regex match, then trailing blanks are trimmed.
     """
     inner = width - 2
-    pattern = rf"(?:\S.{{0,{inner}}})?\S(?: +|$)|\S{{{width}}}"
-    lines = F.regexp_extract_all(_col(c), F.lit(pattern), 0)
+    pattern = rf"(?s)(?:\S.{{0,{inner}}})?\S(?: +|\z)|\S{{{width}}}"
+    lines = F.regexp_extract_all(F.regexp_replace(_col(c), r"\s", " "), F.lit(pattern), 0)
     return F.array_join(F.transform(lines, lambda s: F.rtrim(s)), sep)
 
 

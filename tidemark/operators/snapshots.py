@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.dates import lit_date
 
@@ -39,6 +40,14 @@ def _key_cols(keys: Sequence[Column | str]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
+def _orderable(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_orderable(f.dataType) for f in kind.fields)
+    if isinstance(kind, T.ArrayType):
+        return _orderable(kind.elementType)
+    return not isinstance(kind, (T.MapType, T.VariantType))
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[Column | str],
@@ -55,16 +64,20 @@ def latest_per_key(
     """
     names = list(key_names) if key_names else [f"_k{i}" for i in range(len(keys))]
     order = list(order)
-    rest = [c for c in df.columns if c not in order]
+    rest = [c for c in df.columns if c not in order and _orderable(df.schema[c].dataType)]
+    carried = [c for c in df.columns if c not in order and c not in rest]
     packed = []
     for c in order + rest:
         v = F.col(f"`{c}`")
         packed.append((-v if c in descending else v).alias(c))
     best = F.max(F.struct(*packed)).alias("_best")
-    grouped = df.groupBy(*[k.alias(n) for k, n in zip(_key_cols(keys), names)]).agg(best)
+    chosen = [best]
+    if carried:  # maps have no order: they follow the row that the other columns choose
+        chosen.append(F.max_by(F.struct(*(F.col(f"`{c}`") for c in carried)), F.struct(*packed)).alias("_carried"))
+    grouped = df.groupBy(*[k.alias(n) for k, n in zip(_key_cols(keys), names)]).agg(*chosen)
     out = []
     for c in df.columns:
-        v = F.col(f"_best.`{c}`")
+        v = F.col(f"{'_carried' if c in carried else '_best'}.`{c}`")
         out.append((-v if c in descending else v).alias(c))
     return grouped.select(*names, *out)
 

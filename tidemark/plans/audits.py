@@ -58,7 +58,7 @@ def identifier_issue(c: str) -> F.Column:
         .when(v.startswith(" "), F.lit("leading_blank"))
         .when(v.endswith(" "), F.lit("trailing_blank"))
         .when(v.rlike("[a-z]"), F.lit("lower_case"))
-        .when(~v.rlike("^[A-Z0-9]{9}$"), F.lit("bad_format"))
+        .when(~v.rlike(r"\A[A-Z0-9]{9}\z"), F.lit("bad_format"))
     )
 
 

@@ -1,77 +1,23 @@
-"""Every query of the package by name, for the command line and for schedulers."""
+"""Queries by name, for the command line and for schedulers."""
 
-from tidemark.plans import audits, book, changes, deliveries, exposure, feeds, jobs, models, quotes, reconciliation, series
-from tidemark.streaming import marks as streams
+from __future__ import annotations
 
-QUERIES = {
-    "active_bonds": book.active_bonds,
-    "missing_identifiers": book.missing_identifiers,
-    "principal_mismatches": reconciliation.principal_mismatches,
-    "spread_mismatches": reconciliation.spread_mismatches,
-    "unquoted_active_bonds": reconciliation.unquoted_active_bonds,
-    "unbooked_snapshot_quotes": reconciliation.unbooked_snapshot_quotes,
-    "principal_mismatch_history": reconciliation.principal_mismatch_history,
-    "spread_mismatch_history": reconciliation.spread_mismatch_history,
-    "stale_active_bonds": reconciliation.stale_active_bonds,
-    "expired_active_bonds": reconciliation.expired_active_bonds,
-    "principal_break_age": reconciliation.principal_break_age,
-    "spread_break_age": reconciliation.spread_break_age,
-    "sponsor_break_summary": reconciliation.sponsor_break_summary,
-    "book_filter_audit": audits.book_filter_audit,
-    "shared_identifiers": audits.shared_identifiers,
-    "cusip_format_issues": audits.cusip_format_issues,
-    "status_value_audit": audits.status_value_audit,
-    "terms_fanout_audit": audits.terms_fanout_audit,
-    "sponsor_name_collisions": audits.sponsor_name_collisions,
-    "master_table_validation": audits.master_table_validation,
-    "sponsor_exposure": exposure.sponsor_exposure,
-    "maturity_ladder": exposure.maturity_ladder,
-    "peril_exposure": exposure.peril_exposure,
-    "latest_feed_dates": quotes.latest_feed_dates,
-    "latest_snapshot_marks": quotes.latest_snapshot_marks,
-    "recent_marks": quotes.recent_marks,
-    "recent_prices": quotes.recent_prices,
-    "recent_bids": quotes.recent_bids,
-    "latest_quote_per_bond": quotes.latest_quote_per_bond,
-    "quote_recency_rank": quotes.quote_recency_rank,
-    "quote_age_profile": quotes.quote_age_profile,
-    "consolidated_latest_quotes": quotes.consolidated_latest_quotes,
-    "cross_feed_price_disagreement": quotes.cross_feed_price_disagreement,
-    "new_bond_listings": quotes.new_bond_listings,
-    "weekly_change_set": changes.weekly_change_set,
-    "change_status_counts": changes.change_status_counts,
-    "change_status_value_counts": changes.change_status_value_counts,
-    "price_change_series": changes.price_change_series,
-    "weekly_change_history": changes.weekly_change_history,
-    "top_price_movers": changes.top_price_movers,
-    "coupon_change_events": series.coupon_change_events,
-    "spread_change_events": series.spread_change_events,
-    "notional_reductions": series.notional_reductions,
-    "quote_gaps": series.quote_gaps,
-    "quote_streaks": series.quote_streaks,
-    "price_moving_average": series.price_moving_average,
-    "weekly_return_volatility": series.weekly_return_volatility,
-    "cat_bond_price_index": series.cat_bond_price_index,
-    "weekly_mid_price_panel": series.weekly_mid_price_panel,
-    "duplicate_feed_rows": feeds.duplicate_feed_rows,
-    "feed_restatements": feeds.feed_restatements,
-    "late_arrivals": feeds.late_arrivals,
-    "orphan_feed_bonds": feeds.orphan_feed_bonds,
-    "feed_coverage_by_date": feeds.feed_coverage_by_date,
-    "bid_offer_spread_stats": feeds.bid_offer_spread_stats,
-    "most_quoted_bonds": feeds.most_quoted_bonds,
-    "approx_distinct_bonds_by_date": feeds.approx_distinct_bonds_by_date,
-    "approx_price_quantiles_by_date": feeds.approx_price_quantiles_by_date,
-    "approx_heavy_quoted_bonds": feeds.approx_heavy_quoted_bonds,
-    "feed_validation": deliveries.feed_validation,
-    "feed_history_merge": deliveries.feed_history_merge,
-    "portfolio_checks_report": jobs.portfolio_checks_report,
-    "recent_quotes_report": jobs.recent_quotes_report,
-    "weekly_changes_report": jobs.weekly_changes_report,
-    "daily_reports_run": jobs.daily_reports_run,
-    "stream_latest_marks": streams.stream_latest_marks,
-    "stream_principal_alerts": streams.stream_principal_alerts,
-    "stream_feed_arrivals": streams.stream_feed_arrivals,
-    "price_anomaly_model": models.price_anomaly_model,
-    "redemption_risk_model": models.redemption_risk_model,
-}
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tidemark.plans import audits, book, changes, consistency, deliveries, exposure, feeds, jobs, models, quotes
+from tidemark.plans import reconciliation, series, valuation
+from tidemark.streaming import marks
+
+MODULES = (audits, book, changes, deliveries, exposure, feeds, jobs, models, quotes, reconciliation, series, marks, consistency, valuation)
+
+
+def find(name: str) -> Callable[..., DataFrame]:
+    """The query function called ``name``: a public one that takes (spark, tables_dir) first."""
+    for module in MODULES:
+        query = getattr(module, name, None)
+        if inspect.isfunction(query) and not name.startswith("_") and list(inspect.signature(query).parameters)[:2] == ["spark", "tables_dir"]:
+            return query
+    raise KeyError(f"no query is called {name!r}")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import MICROS_PER_DAY
 from tidemark.functions.text import bond_key, book_key
-from tidemark.operators.sketches import frequent_keys
 from tidemark.operators.snapshots import DATE
 from tidemark.plans.book import ACTIVE_BOOK_CTE, load_active_book
 from tidemark.schemas import FEEDS
@@ -117,7 +116,10 @@ def orphan_feed_bonds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_coverage_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed and date: distinct bonds quoted and how many are active-book identifiers."""
+    """Per feed and date: distinct bonds quoted and how many are active-book identifiers.
+
+    A date on which no row names a bond is listed with 0.
+    """
     active = (
         load_active_book(spark, tables_dir).select(book_key("CUSIP_ID").alias("cusip")).where(F.col("cusip").isNotNull())
         .distinct().withColumn("_active", F.lit(True))
@@ -126,14 +128,13 @@ def feed_coverage_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name in FEEDS:
         pairs = (
             load(spark, tables_dir, name)
-            .where(F.col("CUSIP").isNotNull())
             .select(bond_key("CUSIP").alias("cusip"), DATE)
             .distinct()
         )
         parts.append(
             pairs.join(active, "cusip", "left")
             .groupBy(DATE)
-            .agg(F.count(F.lit(1)).alias("bonds"), F.count("_active").alias("active_quoted"))
+            .agg(F.count("cusip").alias("bonds"), F.count("_active").alias("active_quoted"))
             .select(F.lit(name).alias("feed"), DATE, "bonds", "active_quoted")
         )
     return _union(parts)
@@ -177,7 +178,7 @@ def approx_distinct_bonds_by_date(spark: SparkSession, tables_dir: str, rsd: flo
     """
     parts = []
     for name in FEEDS:
-        feed = load(spark, tables_dir, name).where(F.col("CUSIP").isNotNull())
+        feed = load(spark, tables_dir, name)
         parts.append(
             feed.groupBy(DATE)
             .agg(F.approx_count_distinct(bond_key("CUSIP"), rsd).cast("double").alias("bonds_estimate"))
@@ -195,27 +196,16 @@ def approx_price_quantiles_by_date(spark: SparkSession, tables_dir: str, accurac
     )
 
 
-def approx_heavy_quoted_bonds(
-    spark: SparkSession, tables_dir: str, min_share: float = 0.01, tolerance: float = 0.05
-) -> DataFrame:
-    """Bonds holding at least ``min_share`` of all mark rows, with their estimated share.
+def approx_heavy_quoted_bonds(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Bonds holding at least ``min_share`` of all mark rows, with their share.
 
-    One pass with a heavy-hitter sketch (``operators.sketches``): each task ships at most
-    ``k = 1 / (min_share * tolerance)`` candidate bonds, so a long tail of rarely quoted bonds
-    never reaches the shuffle. Estimates are low by at most ``min_share * tolerance`` of all
-    rows; a bond is listed when its estimate reaches ``min_share * (1 - tolerance)``. Hence
-    every bond at or above ``min_share`` is listed, no bond below ``min_share * (1 - 2 *
-    tolerance)`` is, and listed shares are within ``tolerance`` (relative) of the truth. The
-    total row count comes from Parquet metadata (a scan that reads no column).
+    Counts are combined inside each task before the shuffle, so a heavily quoted bond crosses it
+    as one row per task and the shares are exact.
     """
-    marks = load(spark, tables_dir, "dealer_marks")
-    total = marks.select(F.count(F.lit(1))).scalar()
-    k = int(math.ceil(1 / (min_share * tolerance)))
-    estimates = frequent_keys(marks.select(bond_key("CUSIP").alias("key")), k)
-    share = F.col("estimate") / total
-    return estimates.where(share >= min_share * (1 - tolerance)).select(
-        F.col("key").alias("cusip"), share.alias("row_share")
-    )
+    counts = load(spark, tables_dir, "dealer_marks").groupBy(bond_key("CUSIP").alias("cusip")).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").cast("double").alias("_total"))
+    share = F.col("_n") / F.col("_total")
+    return counts.crossJoin(F.broadcast(total)).where(F.col("cusip").isNotNull() & (share >= min_share)).select("cusip", share.alias("row_share"))
 
 
 _FEED_COLUMNS = {
@@ -258,8 +248,8 @@ FROM (SELECT upper(rtrim(CUSIP)) AS cusip, count(*) AS n,
 FEED_COVERAGE_BY_DATE_SQL = f"""
 WITH {ACTIVE_BOOK_CTE},
 act AS (SELECT DISTINCT upper(rtrim(CUSIP_ID)) AS cusip FROM active_book WHERE CUSIP_ID IS NOT NULL AND rtrim(CUSIP_ID) <> ''),
-q AS ({" UNION ALL ".join(f"SELECT DISTINCT '{f}' AS feed, DateOfIndication, upper(rtrim(CUSIP)) AS cusip FROM {f} WHERE CUSIP IS NOT NULL" for f in FEEDS)})
-SELECT q.feed, q.DateOfIndication, CAST(count(*) AS BIGINT) AS bonds, CAST(count(act.cusip) AS BIGINT) AS active_quoted
+q AS ({" UNION ALL ".join(f"SELECT DISTINCT '{f}' AS feed, DateOfIndication, upper(rtrim(CUSIP)) AS cusip FROM {f}" for f in FEEDS)})
+SELECT q.feed, q.DateOfIndication, CAST(count(q.cusip) AS BIGINT) AS bonds, CAST(count(act.cusip) AS BIGINT) AS active_quoted
 FROM q LEFT JOIN act ON act.cusip = q.cusip GROUP BY 1, 2
 """
 

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.config import DEFAULT_AS_OF
+from tidemark.config import DEFAULT_AS_OF, shared_dir
 from tidemark.functions.dates import days_before, lit_date
 from tidemark.functions.text import bond_key, book_key
 from tidemark.operators.history import feed_calendar
@@ -173,21 +172,42 @@ def redemption_risk(
 ) -> DataFrame:
     """Probability that each bond quoted on the newest snapshot stops being quoted within the
     horizon, from a model trained on every earlier bond-date whose outcome is known."""
-    from pyspark.ml.functions import vector_to_array
-
     dated = marks.where(F.col(DATE) <= lit_date(as_of))
-    # The features feed the scaler fit, every optimiser pass and the scoring: build them once.
-    data = redemption_features(dated, instruments, terms, horizon_days).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = fit_redemption_model(data.where(F.col("stopped").isNotNull()))
-    finally:
-        data.unpersist()
+    # Every optimiser pass and the scoring read the features: store them once.
+    shared_dir(marks.sparkSession)
+    data = redemption_features(dated, instruments, terms, horizon_days).checkpoint()
+    known = data.where(F.col("stopped").isNotNull())
+    dates = sorted(r[0] for r in known.select(DATE).distinct().collect())  # the calendar
+    cut = 0.5
+    if len(dates) > 4:
+        held_from = lit_date(dates[len(dates) * 3 // 4])
+        trial = fit_redemption_model(known.where(F.col(DATE) < held_from))
+        cut = best_cut(trial.transform(known.where(F.col(DATE) >= held_from)).select(_stop_chance(), "stopped"))
     newest = dated.select(F.max(DATE)).scalar()
-    scored = model.transform(redemption_features(dated, instruments, terms, horizon_days).where(F.col(DATE) == newest))
-    prob = vector_to_array("probability")[1]
-    return scored.select(
-        "cusip", DATE, *FEATURES, prob.alias("stop_probability"), (prob >= 0.5).alias("predicted_stop")
-    )
+    scored = fit_redemption_model(known).transform(data.where(F.col(DATE) == newest))
+    return scored.select("cusip", DATE, *FEATURES, _stop_chance(), (_stop_chance() >= cut).alias("predicted_stop"))
+
+
+def _stop_chance() -> Column:
+    from pyspark.ml.functions import vector_to_array
+
+    return vector_to_array("probability")[1].alias("stop_probability")
+
+
+def best_cut(scored: DataFrame) -> float:
+    """The probability from which predicting a stop gives the best F1 on ``scored`` rows.
+
+    Stops are rare, so few bonds reach one half; the cut balances missed against false alarms.
+    """
+    step = F.floor(F.col("stop_probability") * 1000).alias("step")
+    steps = scored.groupBy(step).agg(F.count(F.lit(1)).alias("n"), F.sum("stopped").alias("stops")).collect()
+    total = sum(r["stops"] for r in steps)
+    best, cut, n, stops = 0.0, 0.5, 0, 0.0
+    for r in sorted(steps, key=lambda r: -r["step"]):
+        n, stops = n + r["n"], stops + r["stops"]
+        if total and 2 * stops / (n + total) > best:
+            best, cut = 2 * stops / (n + total), r["step"] / 1000
+    return cut
 
 
 def redemption_risk_model(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -182,21 +183,29 @@ def _latest_average(feed: DataFrame, price: str, as_of: _dt.date) -> DataFrame:
         .agg(F.sum(price).alias("_s"), F.count(F.lit(1)).alias("_n"))
     )
     best = per_date.groupBy("cusip").agg(F.max(F.struct(DATE, "_s", "_n")).alias("_b"))
-    return best.select("cusip", F.col(f"_b.{DATE}").alias("_date"), (F.col("_b._s").cast("double") / F.col("_b._n")).alias("_price"))
+    return best.select(
+        "cusip", F.col(f"_b.{DATE}").alias("_date"), (F.col("_b._s").cast("double") / F.col("_b._n")).alias("_price"),
+        F.col("_b._s").alias("_s"), F.col("_b._n").cast("decimal(9,0)").alias("_n"),
+    )
 
 
 def cross_feed_price_disagreement(
-    spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, threshold: float = 2.0
+    spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, threshold: str = "2"
 ) -> DataFrame:
-    """Bonds whose latest mark and latest broker price differ by more than ``threshold`` points."""
+    """Bonds whose latest mark and latest broker price differ by more than ``threshold`` points.
+
+    The comparison is exact: sums and counts are compared as decimals, not rounded averages.
+    """
     m = _latest_average(load(spark, tables_dir, "dealer_marks"), "MidPrice", as_of).select(
-        "cusip", F.col("_date").alias("marks_date"), F.col("_price").alias("marks_price")
+        "cusip", F.col("_date").alias("marks_date"), F.col("_price").alias("marks_price"), F.col("_s").alias("_ms"), F.col("_n").alias("_mn")
     )
     p = _latest_average(load(spark, tables_dir, "dealer_prices"), "Price", as_of).select(
-        "cusip", F.col("_date").alias("prices_date"), F.col("_price").alias("prices_price")
+        "cusip", F.col("_date").alias("prices_date"), F.col("_price").alias("prices_price"), F.col("_s").alias("_ps"), F.col("_n").alias("_pn")
+    )
+    apart = F.abs(F.col("_ms") * F.col("_pn") - F.col("_ps") * F.col("_mn")) > F.lit(Decimal(threshold)) * F.col("_mn") * F.col("_pn")
+    return m.join(p, "cusip").where(apart).select(
+        "cusip", "marks_date", "marks_price", "prices_date", "prices_price", (F.col("marks_price") - F.col("prices_price")).alias("difference")
     )
-    j = m.join(p, "cusip").withColumn("difference", F.col("marks_price") - F.col("prices_price"))
-    return j.where(F.abs("difference") > threshold)
 
 
 def new_bond_listings(

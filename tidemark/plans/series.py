@@ -36,10 +36,13 @@ def price_moving_average(spark: SparkSession, tables_dir: str, periods: int = 4)
 
 
 def bond_returns(prices: DataFrame) -> DataFrame:
-    """``cusip, DateOfIndication, ret``: price over the bond's previous priced date, minus 1."""
+    """``cusip, DateOfIndication, ret``: price over the bond's previous priced date, minus 1.
+
+    A price of 0 before gives no return.
+    """
     w = Window.partitionBy("cusip").orderBy(DATE)
     prev = F.lag("mid_price").over(w)
-    return prices.select("cusip", DATE, "mid_price", (F.col("mid_price") / prev - 1).alias("ret")).where(
+    return prices.select("cusip", DATE, "mid_price", (F.try_divide(F.col("mid_price"), prev) - 1).alias("ret")).where(
         F.col("ret").isNotNull()
     )
 
@@ -74,8 +77,8 @@ def price_index(marks: DataFrame, base: float = 100.0) -> DataFrame:
     linked = indexed.select(
         "date_idx",
         F.lag("date_idx").over(w).alias("_prev_idx"),
-        (F.col("mid_price") / F.lag("mid_price").over(w)).alias("_ratio"),
-    ).where(F.col("_prev_idx") == F.col("date_idx") - 1)
+        F.try_divide(F.col("mid_price"), F.lag("mid_price").over(w)).alias("_ratio"),
+    ).where(F.col("_ratio").isNotNull() & (F.col("_prev_idx") == F.col("date_idx") - 1))
     per_date = linked.groupBy("date_idx").agg(F.count(F.lit(1)).alias("bonds_used"), F.avg(F.col("_ratio") - 1).alias("_avg_ret"))
     chain = Window.orderBy("date_idx").rowsBetween(Window.unboundedPreceding, 0)
     return (

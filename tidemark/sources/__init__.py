@@ -1,6 +1,6 @@
 """Sources and sinks: declared-schema table readers, JDBC, and dated multi-section reports."""
 
-from tidemark.sources.sinks import dated_path, write_dated, write_report, write_table
+from tidemark.sources.sinks import dated_path, write_report, write_table
 from tidemark.sources.tables import (
     conform,
     for_each_feed,
@@ -20,7 +20,6 @@ __all__ = [
     "read_jdbc",
     "read_query",
     "read_table",
-    "write_dated",
     "write_report",
     "write_table",
 ]

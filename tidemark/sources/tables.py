@@ -136,9 +136,12 @@ def read_query(
     return reader.load()
 
 
-def query_as_of(spark: SparkSession, sql: str, as_of: _dt.date) -> DataFrame:
-    """Run a Spark SQL statement with the run date bound as ``:as_of``."""
-    return spark.sql(sql, args={"as_of": as_of})
+def query_as_of(spark: SparkSession, sql: str, as_of: _dt.date, **tables: DataFrame) -> DataFrame:
+    """Run a Spark SQL statement with the run date bound as ``:as_of``.
+
+    ``tables`` are the frames that the statement names in braces, such as ``{marks}``.
+    """
+    return spark.sql(sql, args={"as_of": as_of}, **tables)
 
 
 def for_each_feed(
