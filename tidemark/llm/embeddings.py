@@ -51,7 +51,7 @@ class ProductCode:
         turned = vectors @ self.rotation
         scores = [turned[:, cut] @ w.T for cut, w in zip(self.cuts, self.words)]
         rest = np.cumsum([s.max(axis=1) for s in scores[::-1]], axis=0)[::-1]
-        limit = np.minimum(self.threshold, 0.8 * rest[0])  # vectors far from all directions list their best ones
+        limit = np.minimum(self.threshold, 0.9 * rest[0])  # vectors far from all directions list their best ones
         row, code, total = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
         for b in range(BLOCKS):
             # Go on only with prefixes that the best words of the later blocks can still lift over the limit.
@@ -87,13 +87,14 @@ def _filters(vectors: DataFrame) -> DataFrame:
                     if not len(good):
                         continue
                     row, code = codes.setdefault(size, ProductCode(size)).passed(_unit(x[good]))
-                    code = code + (size << 32)  # vectors of different lengths never meet
-                    lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(good) + 1)), pa.int32()), pa.array(code))
+                    lists = pa.ListArray.from_arrays(
+                        pa.array(np.searchsorted(row, np.arange(len(good) + 1)), pa.int32()), pa.array(code, pa.int32())
+                    )
                     kept = own.take(pa.array(good))
                     yield pa.RecordBatch.from_arrays([*kept.columns, lists], names=[*kept.schema.names, "filters"])
 
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
-    return vectors.mapInArrow(assign, f"{columns}, filters array<long>")
+    return vectors.mapInArrow(assign, f"{columns}, filters array<int>")
 
 
 def _spanning(n: int, a: np.ndarray, b: np.ndarray) -> list[int]:
@@ -118,6 +119,7 @@ def _spanning(n: int, a: np.ndarray, b: np.ndarray) -> list[int]:
 def _links(rows: pa.Table, threshold: float) -> pa.RecordBatch:
     """Links inside one pair of tiles of one filter: each vector's number, and a spanning set."""
     code, left, right = (rows.column(c)[0].as_py() for c in ("filter", "left", "right"))
+    code &= (1 << 32) - 1
     ids, copies, tile = (rows.column(c).to_numpy() for c in ("id", "copies", "tile"))
     lists = rows.column("embedding").combine_chunks()
     x = _unit(_matrix(lists, len(lists[0])))
@@ -188,7 +190,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     distinct = digest.join(copies, ["label", "k1", "k2"]).where("id = first")
     # The passed filters of a vector travel with it, to count a pair once.
     found = stored(_filters(distinct.select("id", "label", "embedding")).join(copies.select(F.col("first").alias("id"), "copies"), "id"), "filters")
-    spread = found.withColumn("filter", F.explode("filters"))
+    # Vectors of different lengths never meet.
+    spread = found.withColumn("filter", F.explode("filters")).withColumn("filter", F.col("filter") + F.shiftleft(F.size("embedding").cast("long"), 32))
     tiles = spread.groupBy("label", "filter").agg(F.count("*").alias("rows")).where("rows > 1").select(
         "label", "filter", F.ceil(F.col("rows") / TILE).cast("int").alias("tiles")
     )
