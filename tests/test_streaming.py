@@ -1,12 +1,13 @@
 """Streaming jobs: several delivery files, a stop between them, and a resume."""
 
+import datetime as dt
 import os
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from frames import D, T0, marks
 from tidemark.plans.book import load_active_book
 from tidemark.streaming import marks as streams
 
@@ -40,12 +41,30 @@ def test_latest_marks_resume_after_stop(spark, tiny, landing, scratch_dir):
     land(2)
     land(3)
     streams.run_latest_marks(spark, folder, table, ck, max_files=1)
-    resumed = spark.read.parquet(table).select(*streams.LATEST_COLUMNS)
+    resumed = streams.current_table(spark, table)
     once = streams.stream_latest_marks(spark, tiny, scratch_dir)
     assert _rows(resumed) == _rows(once)
     assert resumed.count() == resumed.select("cusip").distinct().count()
 
 
+def test_price_alerts_follow_late_marks_across_a_stop(spark, scratch_dir):
+    folder, table, ck = (os.path.join(scratch_dir, n) for n in ("landing", "alerts", "ck"))
+    days = [dt.date(2024, 6, 7), dt.date(2024, 6, 14), dt.date(2024, 6, 21)]
+
+    def land(rows):
+        marks(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+        streams.run_price_alerts(spark, folder, table, ck, pattern="*.parquet")
+        return {(r.DateOfIndication, r.previous_price, r.price) for r in streams.current_table(spark, table).collect()}
+
+    first = [("AAA111111", days[0], None, D("100"), None), ("AAA111111", days[2], None, D("103.01"), None)]
+    assert land(first) == {(days[2], D("100"), D("103.01"))}
+    # A late mark in between: exactly 3% is no alert, and the move after it is a small one.
+    assert land([("aaa111111 ", days[1], None, D("103"), None)]) == set()
+    later = T0 + dt.timedelta(days=1)
+    restated = land([("AAA111111", days[1], None, D("90"), None, later)])
+    assert restated == {(days[1], D("100"), D("90")), (days[2], D("90"), D("103.01"))}
+
+
 def test_alerts_are_written_once_across_restarts(spark, tiny, landing, scratch_dir):
     folder, land, _ = landing
     book = load_active_book(spark, tiny)
@@ -55,12 +74,12 @@ def test_alerts_are_written_once_across_restarts(spark, tiny, landing, scratch_d
         streams.run_principal_alerts(spark, folder, book, alerts, ck, max_files=1)
     streams.run_principal_alerts(spark, folder, book, alerts, ck)
     got = spark.read.parquet(alerts)
-    marks = spark.read.parquet(os.path.join(tiny, "dealer_marks.parquet"))
+    feed = spark.read.parquet(os.path.join(tiny, "dealer_marks.parquet"))
     from tidemark.functions.text import book_key
 
     b = book.select(book_key("CUSIP_ID").alias("k"), "ILSInstrumentID", "PrincipalAmount")
     want = (
-        marks.join(b, book_key("CUSIP") == F.col("k"))
+        feed.join(b, book_key("CUSIP") == F.col("k"))
         .where(F.col("NotionalOutstanding") != F.col("PrincipalAmount"))
         .select("CUSIP", "DateOfIndication", "LoadedAt", "NotionalOutstanding", "ILSInstrumentID", "PrincipalAmount")
     )

@@ -5,13 +5,14 @@ files), keeps its progress and state in a checkpoint folder, and writes to a tab
 job with the same checkpoint resumes after the last committed micro-batch: no file is read twice
 and every sink write is idempotent per batch, so nothing is lost or applied twice.
 
-All three run with ``availableNow`` by default: process what has arrived, then stop, which is how
+All run with ``availableNow`` by default: process what has arrived, then stop, which is how
 a scheduled job keeps a table current; pass another trigger for an always-on query.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,13 @@ from pyspark.sql import functions as F
 from tidemark.config import output_root, shared_dir, stable_name
 from tidemark.functions.dates import MICROS_PER_DAY
 from tidemark.functions.text import bond_key, book_key
-from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.history import change_events, latest_value_by_date
 from tidemark.operators.snapshots import DATE
 from tidemark.plans.book import ACTIVE_BOOK_CTE, load_active_book
 from tidemark.schemas import DEALER_MARKS
+from tidemark.sources.versions import complete_versions, remove_version, write_version
 
 LATEST_COLUMNS = ["cusip", DATE, "NotionalOutstanding", "MidPrice", "Coupon", "LoadedAt"]
-# Hash buckets of the latest-mark table; an upsert rewrites only the buckets its batch touches.
-BUCKETS = 16
 
 
 def mark_stream(spark: SparkSession, source_dir: str, pattern: str = "dealer_marks*.parquet", max_files: int | None = None) -> DataFrame:
@@ -41,62 +41,65 @@ def _start(writer, trigger: dict | None):
     return writer.trigger(**trig).start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _replace_table(table_path: str, build: Callable[[DataFrame], DataFrame]):
+    """foreachBatch sink: ``build`` of the whole running aggregate becomes the table's next version.
 
-
-def _upsert_latest(table_path: str, buckets: int = BUCKETS):
-    """foreachBatch sink: replace the rows of the bonds updated in this micro-batch.
-
-    The streaming aggregate emits each updated bond's running best row, which already accounts
-    for every earlier batch, so replacing is correct and re-running a batch is harmless. The
-    table is partitioned into hash buckets of the bond; only touched buckets are rewritten.
+    Running a batch again writes the same rows again. Of the versions written by this run only
+    the newest two stay, the second for readers that have just opened it.
     """
+    written: list[str] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.withColumn("bucket", F.pmod(F.xxhash64("cusip"), F.lit(buckets)).cast("int"))
-        if _exists(spark, table_path):
-            touched = updates.select("bucket").distinct()
-            current = spark.read.parquet(table_path).join(touched, "bucket", "left_semi")
-            kept = current.join(updates.select("cusip"), "cusip", "left_anti")
-            # The rewrite replaces buckets this plan reads: materialise it first.
-            merged = updates.unionByName(kept.select(*updates.columns)).checkpoint(eager=True)
-        else:
-            merged = updates
-        (
-            # One task per bucket: a bucket holds 1/BUCKETS of the bonds, one row each.
-            merged.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table_path)
-        )
+        written.append(write_version(build(batch), table_path))
+        while len(written) > 2:
+            remove_version(batch.sparkSession, written.pop(0))
 
     return apply
 
 
+def current_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest complete version of a table kept by one of the jobs below."""
+    return spark.read.parquet(complete_versions(spark, table_path)[-1])
+
+
 def run_latest_marks(
     spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
     pattern: str = "dealer_marks*.parquet", max_files: int | None = None, trigger: dict | None = None,
-    buckets: int = BUCKETS,
 ) -> None:
     """Keep ``table_path`` holding each bond's latest mark: newest date, then latest load, then
     the greatest row. A late row for an older date never displaces a newer one."""
-    shared_dir(spark)
     marks = mark_stream(spark, source_dir, pattern, max_files).where(F.col("CUSIP").isNotNull())
     rest = [c for c in DEALER_MARKS.fieldNames() if c not in (DATE, "LoadedAt")]
     best = F.max(F.struct(F.col(DATE), F.col("LoadedAt"), *[F.col(c) for c in rest])).alias("_b")
     latest = marks.groupBy(bond_key("CUSIP").alias("cusip")).agg(best).select(
         "cusip", *[F.col(f"_b.{c}").alias(c) for c in LATEST_COLUMNS[1:]]
     )
-    q = _start(
-        latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_latest(table_path, buckets)),
-        trigger,
+    sink = _replace_table(table_path, lambda rows: rows)
+    _start(latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(sink), trigger).awaitTermination()
+
+
+def price_alerts(prices: DataFrame, threshold: str = "0.03") -> DataFrame:
+    """Rows of ``cusip, DateOfIndication, MidPrice`` that moved by more than ``threshold`` times
+    the bond's price on its previous priced date."""
+    before = F.col("_prev")
+    moved = F.abs(F.col("MidPrice") - before) > F.lit(threshold).cast("decimal(9,4)") * F.abs(before)
+    return change_events(prices, "MidPrice").where(moved).select(
+        "cusip", DATE, "previous_date", before.alias("previous_price"), F.col("MidPrice").alias("price")
     )
-    q.awaitTermination()
+
+
+def run_price_alerts(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
+    pattern: str = "dealer_marks*.parquet", max_files: int | None = None, trigger: dict | None = None,
+) -> None:
+    """Keep ``table_path`` holding the price alerts that follow from all marks received so far.
+
+    The state is one price per bond and date. Every batch derives the alerts from it anew, so a
+    late or restated mark adds, corrects or withdraws alerts, also those of the date after it.
+    """
+    prices = latest_value_by_date(mark_stream(spark, source_dir, pattern, max_files), bond_key("CUSIP"), "MidPrice")
+    sink = _replace_table(table_path, price_alerts)
+    _start(prices.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(sink), trigger).awaitTermination()
 
 
 def run_principal_alerts(
@@ -105,12 +108,17 @@ def run_principal_alerts(
 ) -> None:
     """Append an alert for every arriving mark whose notional differs from the principal of an
     active-book row for the same bond. Stream-static join; the file sink commits each batch
-    once through its log, so a restart never duplicates an alert."""
+    once through its log, so a restart never duplicates an alert.
+
+    The book side is computed once per run. The stream keeps no state, so adaptive execution
+    plans each batch's join by measured sizes and splits a heavily quoted bond."""
+    shared_dir(spark)
     marks = mark_stream(spark, source_dir, pattern, max_files).where(F.col("NotionalOutstanding").isNotNull())
-    b = broadcast_if_small(
+    b = (
         book.where(F.col("PrincipalAmount").isNotNull())
         .select(book_key("CUSIP_ID").alias("_bk"), "ILSInstrumentID", "PrincipalAmount")
         .where(F.col("_bk").isNotNull())
+        .checkpoint()
     )
     alerts = (
         marks.withColumn("_bk", book_key("CUSIP"))
@@ -168,7 +176,14 @@ def stream_latest_marks(spark: SparkSession, tables_dir: str, out_root: str | No
     """Latest mark per bond, kept current from the marks feed read as a stream."""
     base = _state_dir(spark, "latest_marks", tables_dir, out_root)
     run_latest_marks(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", pattern="dealer_marks.parquet")
-    return spark.read.parquet(f"{base}/table").select(*LATEST_COLUMNS)
+    return current_table(spark, f"{base}/table")
+
+
+def stream_price_alerts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Bonds whose mid price moved more than 3% since their previous marked date, from the marks stream."""
+    base = _state_dir(spark, "price_alerts", tables_dir, out_root)
+    run_price_alerts(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", pattern="dealer_marks.parquet")
+    return current_table(spark, f"{base}/table")
 
 
 def stream_principal_alerts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -212,3 +227,12 @@ FROM dealer_marks m JOIN active_book b
   ON upper(rtrim(m.CUSIP)) = upper(rtrim(b.CUSIP_ID)) AND rtrim(b.CUSIP_ID) <> ''
 WHERE m.NotionalOutstanding <> b.PrincipalAmount
 """
+
+STREAM_PRICE_ALERTS_SQL = """
+WITH p AS (SELECT upper(rtrim(CUSIP)) AS cusip, DateOfIndication AS d, MidPrice AS price FROM dealer_marks
+           WHERE CUSIP IS NOT NULL AND MidPrice IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY upper(rtrim(CUSIP)), d ORDER BY LoadedAt DESC, price DESC) = 1),
+m AS (SELECT *, lag(d) OVER w AS previous_date, lag(price) OVER w AS previous_price FROM p WINDOW w AS (PARTITION BY cusip ORDER BY d))
+SELECT cusip, d AS DateOfIndication, previous_date, previous_price, price FROM m
+WHERE abs(price - previous_price) > 0.03 * abs(previous_price)
+"""
