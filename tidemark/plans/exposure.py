@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.book import BOOK, ACTIVE_BOOK_CTE, load_active_book
@@ -32,12 +32,15 @@ def maturity_ladder(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listed_perils(column: str) -> Column:
+    """The perils of a comma-separated list, each once; NULL stays NULL."""
+    items = F.transform(F.split(F.col(column), ","), lambda p: F.trim(p))
+    return F.array_distinct(F.filter(items, lambda p: p != ""))
+
+
 def instrument_perils(instruments: DataFrame) -> DataFrame:
     """``ILSInstrumentID, peril``: each listed peril once per instrument; 'unknown' when unlisted."""
-    items = F.transform(F.split(F.col("Perils"), ","), lambda p: F.trim(p))
-    perils = F.when(F.col("Perils").isNull(), F.array(F.lit("unknown"))).otherwise(
-        F.array_distinct(F.filter(items, lambda p: p != ""))
-    )
+    perils = F.coalesce(listed_perils("Perils"), F.array(F.lit("unknown")))
     return instruments.select("ILSInstrumentID", F.explode(perils).alias("peril"))
 
 
