@@ -204,6 +204,26 @@ def test_secrets_are_found_and_hidden(spark, documents, empty):
     assert secret_scan.scan(empty).count() == 0
 
 
+def test_secrets_glued_to_other_text_are_hidden(spark):
+    rng = random.Random(6)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=32))
+    phrase = lambda: "".join(rng.sample(["Correct", "Horse", "Battery", "Staple", "Window", "Copper"], 4))
+    forms = [  # made-up credentials
+        lambda: ('{"token":"%s","user":"bob"}', key()), lambda: ("https://api.example.com/v1/items?token=%s&user=bob", key()),
+        lambda: ("AccountName=store;AccountKey=%s==;Region=us", key()), lambda: ("api_keys=%s,%s", key(), key()),
+        lambda: ("postgres://service:%s@db.example.com/main", key()), lambda: ('password="%s"', phrase()), lambda: ('"client_secret": "%s",', phrase()),
+    ]
+    rows, secrets = [], {}
+    for i in range(140):
+        form, *secrets[i] = forms[i % 7]()
+        rows.append((i, f"{invented(rng, 9)} {form % tuple(secrets[i])} {invented(rng, 9)} {rng.randrange(10**15, 10**16)} host{i}.example.com end"))
+    clean = {r.doc_id: r.text for r in secret_scan.without_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        for secret in secrets[i]:
+            text = text.replace(secret + "==", "[secret]").replace(secret, "[secret]")
+        assert clean[i] == text
+
+
 def test_toxicity_generalises_to_new_texts_and_forms(spark, empty):
     rng = random.Random(8)
     rows, marks = [], []

@@ -1,7 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-Candidates are long words with digits or capitals: keys and passwords, but also card numbers,
-addresses and codes. A random forest on length, character transitions, dictionary coverage,
+Candidates are long runs of letters and digits, several in a word if need be: keys and passwords,
+but also card numbers, addresses and codes. Those without digits need capitals or a telling name. A random forest on length, character transitions, dictionary coverage,
 path-likeness and neighbouring words tells them apart. Everything runs as Spark SQL and Spark ML.
 """
 
@@ -20,44 +20,69 @@ MIN_LENGTH = 12
 #: Labelled findings the forest is fitted on, of each label, chosen by a hash.
 MAX_LABELLED = 20_000
 DICTIONARY = 200
-NAMES = "(?i)(pass|pwd|secret|token|api.?key|access.?key|auth|credential)"
+#: Names of credentials; not "author" or "tokenizer".
+NAMES = "(?i)(pass|pwd|secret|token(?!i)|(api|access|account|private).?key|auth(?!ors?(?!i))|credential)"
+#: A value: a long run of the characters of keys, with its padding. An equals sign before another value is none.
+VALUE = f"[A-Za-z0-9_+/.-]{{{MIN_LENGTH},}}+(=++(?![\"']?[A-Za-z0-9_+/-]))?"
+#: What follows a key that a value is assigned to.
+KEY_END = "^[\"']?[=:]+[\"']?[A-Za-z0-9_+/-]"
 MARK = "[secret]"
 
 
 def candidates(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One row per suspicious word of every whole text: ``id``, ``position``, ``name``, ``value``, neighbours.
+    """One row per suspicious value of every whole text: ``id``, ``position``, ``part``, ``name``, ``value``, neighbours.
 
-    ``value`` is the word without quotes, closing punctuation and a leading ``name=``. Null and
-    empty texts have none.
+    ``position`` counts words between blanks. A word can hold several values (minified JSON, URLs,
+    connection strings): ``part`` counts them, ``name`` is what stands before a value in its word,
+    back to the nearest key, and ``rest`` starts with what follows it. Null and empty texts have none.
     """
     text = F.coalesce("text", F.lit(""))
     for c in WHITE[:-1]:
         text = F.replace(text, F.lit(c), F.lit(" "))
     words = documents.select(F.col(f"`{id_column}`").alias("id"), F.split(text, " ").alias("words"))
 
-    def suspicious(w: Column) -> Column:
-        return (F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]|^[^a-z]{16,}$") & w.rlike(f"[A-Za-z0-9_+/.-]{{{MIN_LENGTH},}}")
+    def before(i: Column) -> Column:
+        return F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))
+
+    def suspicious(w: Column, i: Column) -> Column:
+        return (F.length(w) >= MIN_LENGTH) & w.rlike(VALUE) & (w.rlike("[0-9]|^[^a-z]{16,}$") | w.rlike(NAMES) | before(i).rlike(NAMES))
 
     found = words.select("id", "words", F.explode(
-        F.filter(F.transform("words", lambda w, i: F.when(suspicious(w), F.struct(w.alias("word"), i.alias("position")))), lambda s: s.isNotNull())
+        F.filter(F.transform("words", lambda w, i: F.when(suspicious(w, i), F.struct(w.alias("word"), i.alias("position")))), lambda s: s.isNotNull())
     ).alias("c"))
     near = found.select(
-        "id", "c.position", "c.word",
-        F.concat_ws(" ", F.get("words", F.col("c.position") - 2), F.get("words", F.col("c.position") - 1)).alias("before"),
+        "id", "c.position", before(F.col("c.position")).alias("before"),
         F.coalesce(F.get("words", F.col("c.position") + 1), F.lit("")).alias("after"),
+        # Only the surroundings of a value stay with it: a word can be as long as its text.
+        F.regexp_extract_all("c.word", F.lit(VALUE), 0).alias("values"), F.split("c.word", VALUE, -1).alias("between"),
     )
-    value = F.regexp_extract("word", f"([A-Za-z0-9_+/.-]{{{MIN_LENGTH},}}=*)[^A-Za-z0-9]*$", 1)
-    return near.withColumn("value", F.regexp_replace(value, "[.]+$", "")).where(F.length("value") >= MIN_LENGTH).withColumn(
-        "name", F.expr("substring(word, 1, instr(word, value) - 1)")
-    )
+    parts = F.transform("values", lambda v, i: F.struct(
+        F.regexp_replace(v, "[.]+$", "").alias("value"),
+        F.substring(F.concat_ws("", F.get("values", i - 1), F.get("between", i)), -64, 64).alias("name"),
+        F.substring(F.concat_ws("", F.get("between", i + 1), F.get("values", i + 1)), 1, 4).alias("rest"),
+    ))
+    each = near.select("id", "position", F.substring("before", -200, 200).alias("before"), F.substring("after", 1, 200).alias("after"), F.posexplode(parts).alias("part", "v"))
+    return each.select(
+        "id", "position", "part", "before", "after", "v.value", F.regexp_extract("v.name", "(//)?[A-Za-z0-9_.-]*[^A-Za-z0-9]*$", 0).alias("name"), "v.rest"
+    ).where(F.length("value") >= MIN_LENGTH)
+
+
+def _named() -> Column:
+    """Whether the key that a value is assigned to is one of a credential; a key in its own word comes first."""
+    return F.col("name").rlike(NAMES) | (~F.col("name").rlike("[=:]") & F.col("before").rlike(NAMES) & F.col("before").rlike("[=:]$"))
 
 
 def known_formats() -> Column:
-    """1 for words in a format that only credentials have, 0 for plain numbers, ids, hosts and addresses, else null."""
-    named = F.col("name").rlike(NAMES) | (F.col("before").rlike(NAMES) & F.col("before").rlike("[=:]$"))
-    issued = F.col("value").rlike("^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abps]-[0-9A-Za-z-]{10,}$|^sk_live_[0-9A-Za-z]{16,}$")
-    plain = F.col("value").rlike("^[0-9./-]+$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[A-Z]+$|^([A-Za-z0-9_-]+[./])+[a-z]{2,}$") | F.col("word").contains("@")
-    return F.when(issued | named & F.col("value").rlike("[0-9]"), 1).when(plain, 0)
+    """1 for words in a format that only credentials have, 0 for plain numbers, ids, hosts, addresses and keys, else null."""
+    value, name, rest = F.col("value"), F.col("name"), F.col("rest")
+    issued = value.rlike("^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abps]-[0-9A-Za-z-]{10,}$|^sk_live_[0-9A-Za-z]{16,}$")
+    login = name.rlike("//[^/:@]*:$") & rest.startswith("@")
+    key = rest.rlike(KEY_END)
+    # Without digits, only a quoted literal is surely no variable or prose.
+    literal = name.rlike("[\"']$") & rest.rlike("^[\"']") & ~value.rlike("[./]")
+    plain = value.rlike("^[0-9./-]+$|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[A-Z]+$|^/*([A-Za-z0-9_-]+[./])+[a-z]{2,}$")
+    address = rest.startswith("@") | name.endswith("@")
+    return F.when(issued | login | ~key & _named() & (value.rlike("[0-9]") | literal), 1).when(plain | address | key & ~value.rlike("[0-9]"), 0)
 
 
 def _features(rows: DataFrame, dictionary: list[str]) -> tuple[DataFrame, list[str]]:
@@ -73,9 +98,10 @@ def _features(rows: DataFrame, dictionary: list[str]) -> tuple[DataFrame, list[s
         "f_capitals": F.length(F.regexp_replace("value", "[^A-Z]", "")) / n,
         "f_hex": F.length(F.regexp_replace("value", "[^0-9a-f]", "")) / n,
         "f_dictionary": 1 - F.length(left) / n,
-        "f_path": (F.col("word").contains("/") | F.col("word").rlike("[a-z][.][a-z]")).cast("double"),
-        "f_named": (F.col("name").rlike(NAMES) | F.col("before").rlike(NAMES)).cast("double"),
+        "f_path": (value.contains("/") | value.rlike("[a-z][.][a-z]")).cast("double"),
+        "f_named": (F.col("name").rlike(NAMES) | ~F.col("name").rlike("[=:]") & F.col("before").rlike(NAMES)).cast("double"),
         "f_assigned": (F.col("name").rlike("[=:]") | F.col("before").rlike("[=:]$")).cast("double"),
+        "f_key": F.col("rest").rlike(KEY_END).cast("double"),
     }
     return rows.select("*", *(c.alias(k) for k, c in columns.items())), list(columns)
 
@@ -92,7 +118,7 @@ def scan(documents: DataFrame, findings: Column | None = None, threshold: float
     dictionary = [r["w"] for r in near.orderBy(F.desc("count"), "w").limit(DICTIONARY).collect()]
     featured, names = _features(found.withColumn("label", (known_formats() if findings is None else findings).cast("double")), dictionary)
     rows = stored(VectorAssembler(inputCols=names, outputCol="features").transform(featured).drop(*names), "secret-features")
-    turn = F.xxhash64("id", "position", "word")
+    turn = F.xxhash64("id", "position", "part")
     parts = [rows.where(F.col("label") == y).orderBy(turn).limit(MAX_LABELLED) for y in (0, 1)]
     training = stored(parts[0].union(parts[1]).select("features", "label"), "secret-findings")
     if training.select("label").distinct().count() < 2:
@@ -100,14 +126,14 @@ def scan(documents: DataFrame, findings: Column | None = None, threshold: float
     else:
         model = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, probabilityCol="chances").fit(training)
         scored = model.transform(rows).withColumn("probability", vector_to_array("chances")[1])
-    return scored.select("id", "position", "value", "before", "label", "probability", (F.col("probability") >= threshold).alias("secret"))
+    return scored.select("id", "position", "part", "value", "before", "label", "probability", (F.col("probability") >= threshold).alias("secret"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate secret in ``documents``: where it is, how it starts, and how likely it is one."""
     found = scan(read(spark, tables_dir, "documents"))
     return found.select(
-        F.col("id").alias("doc_id"), "position", F.substring("value", 1, 4).alias("starts_with"),
+        F.col("id").alias("doc_id"), "position", "part", F.substring("value", 1, 4).alias("starts_with"),
         F.length("value").alias("length"), "probability", "secret",
     )
 
