@@ -161,6 +161,18 @@ def test_near_copies_share_a_group(documents, texts, empty):
     assert near_duplicates.one_of_each_group(empty).count() == 0
 
 
+def test_a_large_group_does_not_part_near_copies(spark):
+    rng = random.Random(12)
+    base = [f"w{rng.randrange(10**9)}" for _ in range(184)]  # 180 shingles
+    def changed(*at):
+        return " ".join(f"x{rng.randrange(10**9)}" if i in at else w for i, w in enumerate(base))
+    rows = [(i, changed(183) if i else " ".join(base)) for i in range(20)]
+    rows += [(i, changed(40, 80, 120, 160)) for i in range(20, 25)]  # 160 of 200 shingles shared with the first
+    rows += [(i, invented(rng, 60)) for i in range(25, 60)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["id"] for r in found.where("group_id = 0").collect()} == set(range(25))
+
+
 def test_repeated_passages_equal_a_plain_search(documents, texts, empty):
     data = [(t or "").encode() for t in texts]
     count = Counter(t[i : i + 400] for t in data for i in range(len(t) - 399))
