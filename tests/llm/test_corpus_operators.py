@@ -256,6 +256,18 @@ def test_toxicity_generalises_to_new_texts_and_forms(spark, empty):
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == 601
 
 
+def test_rare_toxic_expressions_count_in_large_tables(spark):
+    # An invented insult, three times among 20 MB of toxic text.
+    many = spark.range(8).select(F.repeat(F.lit("plain words "), 420_000).alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))
+    few = spark.createDataFrame([("grumpfa grumpfa grumpfo", 1), ("and others", 0)], "text string, toxic int")
+    models = toxicity.fit_models(many.union(few))
+    docs = spark.createDataFrame([(1, "grumpfa"), (2, "plain words"), (3, ""), (4, None), (5, "others grumpfo ünknown")], "doc_id long, text string")
+    scores = {r["id"]: (r.whole, r.passage) for r in toxicity.with_likelihoods(docs, models, "doc_id").collect()}
+    assert scores[1][0] > 5 > 1 > abs(scores[2][0])
+    joined = toxicity.with_likelihoods(docs.repartition(2), models, "doc_id", max_shared=0).collect()
+    assert {r["id"]: pytest.approx((r.whole, r.passage)) for r in joined} == scores
+
+
 def test_linked_vectors_equal_all_cosines(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((40, 24))

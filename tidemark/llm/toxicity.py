@@ -11,6 +11,7 @@ Models work on UTF-8 bytes of lower-cased words: six in a row are one 48-bit num
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +27,8 @@ DISCOUNT = 0.75
 PASSAGE = 8
 #: Labelled rows that the models and the calibration are fitted on, chosen by a hash.
 MAX_LABELLED = 200_000
-#: Expressions rarer than this in both classes are left to the shared backoff counts, which
-#: bounds the table that every task gets to 2 / MIN_SHARE entries.
-MIN_SHARE = 2e-7
+#: Largest table of likelihood ratios that every task gets whole; a larger one is joined.
+MAX_SHARED = 10_000_000
 CONTEXT = 1 << 48
 
 
@@ -94,19 +94,20 @@ def _backoff(grams: DataFrame) -> DataFrame:
     return level(grams.select("gram"), 5, level(grams.select("gram"), 3, None))
 
 
-def fit_models(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def fit_models(labelled: DataFrame) -> tuple[DataFrame, int]:
     """Log-likelihood ratios of both models from ``text`` and ``toxic`` (1, 0 or null: only backoff).
 
-    Returns sorted keys and their ratios. A key is a gram, or a context plus ``CONTEXT`` for the
-    bytes that neither class has after it; what has no key has ratio 0.
+    Returns ``key`` and ``ratio`` of every gram seen in either class, and about how many there are.
+    A key is a gram, or a context plus ``CONTEXT`` for the bytes that neither class has after it;
+    what has no key has ratio 0. Without texts of both classes there are none.
     """
     rows = labelled.select(F.lower("text").alias("text"), F.coalesce(F.col("toxic").cast("int"), F.lit(-1)).alias("toxic"))
     counted = rows.mapInArrow(_gram_counts, "gram long, toxic long, ordinary long, every long")
     grams = stored(counted.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "every"))), "gram-counts")
-    totals = grams.agg(F.sum("toxic"), F.sum("ordinary")).first()
-    if not totals[0] or not totals[1]:
-        return np.zeros(0, np.int64), np.zeros(0)
     seen = grams.where((F.col("toxic") > 0) | (F.col("ordinary") > 0)).withColumn("context", F.shiftright("gram", 8))
+    toxic, ordinary, n, contexts = seen.agg(F.sum("toxic"), F.sum("ordinary"), F.count("*"), F.approx_count_distinct("context")).first()
+    if not toxic or not ordinary:
+        return grams.sparkSession.createDataFrame([], "key long, ratio double"), 0
     context = seen.groupBy("context").agg(
         *(F.sum(c).alias(f"{c}_total") for c in ("toxic", "ordinary")),
         *(F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_types") for c in ("toxic", "ordinary")),
@@ -119,18 +120,18 @@ def fit_models(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{c}_total"), F.lit(1))
         return own + left_over(c) * F.col("p5")
 
-    def often(toxic: str, ordinary: str) -> Column:
-        return (F.col(toxic) >= MIN_SHARE * totals[0]) | (F.col(ordinary) >= MIN_SHARE * totals[1])
-
     known = (
-        seen.where(often("toxic", "ordinary")).join(context, "context")
+        seen.join(context, "context")
         .withColumn("g5", F.col("gram").bitwiseAND((1 << 40) - 1)).join(_backoff(grams), "g5")
         .select(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).alias("ratio"))
     )
-    unseen = context.where(often("toxic_total", "ordinary_total")).select(
+    unseen = context.select(
         (F.col("context") + CONTEXT).alias("key"), F.log(left_over("toxic") / left_over("ordinary")).alias("ratio")
     )
-    table = known.union(unseen).toArrow()
+    return known.union(unseen), n + contexts
+
+
+def _sorted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys, ratios = table.column("key").to_numpy(), table.column("ratio").to_numpy()
     order = np.argsort(keys)
     return keys[order], ratios[order]
@@ -141,42 +142,80 @@ def _looked_up(keys: np.ndarray, ratios: np.ndarray, wanted: np.ndarray) -> tupl
     return keys[at] == wanted, ratios[at]
 
 
-def with_likelihoods(documents: DataFrame, models: tuple[np.ndarray, np.ndarray], id_column: str) -> DataFrame:
+def _scores(batch: pa.RecordBatch, keys: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(id, text) rows to ``id``, ``whole`` and ``passage``."""
+    for part, data, offsets in slices(batch, 1):
+        n = part.num_rows
+        whole, passage = np.zeros(n), np.zeros(n)
+        if len(data) and len(keys):
+            text, word, start, end = _distinct_words(data, offsets)
+            gram, of = _grams(data, start, end)
+            unique, inverse = np.unique(gram, return_inverse=True)
+            known, ratio = _looked_up(keys, ratios, unique)
+            fallback, other = _looked_up(keys, ratios, (unique >> 8) + CONTEXT)
+            ratio = np.where(known, ratio, np.where(fallback, other, 0.0))
+            each = np.bincount(of, ratio[inverse], len(start))[word]
+            count = np.bincount(text, minlength=n)
+            whole = np.bincount(text, each, n) / np.maximum(count, 1)
+            if len(each):
+                # Sums of the last PASSAGE words that belong to the same text.
+                sums = np.append(0.0, np.cumsum(each))
+                first = np.cumsum(count) - count
+                at = np.arange(len(each)) + 1
+                window = sums[at] - sums[np.maximum(at - PASSAGE, first[text])]
+                some = np.flatnonzero(count)
+                passage[some] = np.maximum.reduceat(window, first[some]) / PASSAGE
+        yield pa.RecordBatch.from_arrays([part.column(0), pa.array(whole), pa.array(passage)], names=["id", "whole", "passage"])
+
+
+def _slice_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(slice, id, text) rows to the distinct keys that each slice looks up."""
+    for batch in batches:
+        own = batch.column(0).to_numpy()
+        cuts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1], [True]))) if len(own) else own
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            for _, data, offsets in slices(batch.slice(a, b - a), 2):
+                if len(data):
+                    gram = np.unique(_grams(data, *_distinct_words(data, offsets)[2:])[0])
+                    keys = np.concatenate((gram, np.unique(gram >> 8) + CONTEXT))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), own[a])), pa.array(keys)], names=["slice", "key"])
+
+
+def with_likelihoods(documents: DataFrame, models: tuple[DataFrame, int], id_column: str, max_shared: int = MAX_SHARED) -> DataFrame:
     """``id``, and per word the log-likelihood ratio of the whole text and of its most toxic passage.
 
     A text without words has 0 for both. Passages are ``PASSAGE`` words long; shorter texts count
-    as if filled up with neutral words.
+    as if filled up with neutral words. Models of more than ``max_shared`` entries stay distributed:
+    slices of a few megabytes of text are joined with the entries that they need.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(models)  # at most 2 / MIN_SHARE grams
+    table, size = models
     rows = documents.select(F.col(f"`{id_column}`").alias("id"), F.lower("text").alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, whole double, passage double"
+    if size <= max_shared:
+        shared = documents.sparkSession.sparkContext.broadcast(_sorted(table.toArrow()))
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _scores(batch, *shared.value)
+
+        return rows.mapInArrow(score, schema)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ratios = shared.value
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in slices(batch, 1):
-                n = part.num_rows
-                whole, passage = np.zeros(n), np.zeros(n)
-                if len(data) and len(keys):
-                    text, word, start, end = _distinct_words(data, offsets)
-                    gram, of = _grams(data, start, end)
-                    unique, inverse = np.unique(gram, return_inverse=True)
-                    known, ratio = _looked_up(keys, ratios, unique)
-                    fallback, other = _looked_up(keys, ratios, (unique >> 8) + CONTEXT)
-                    ratio = np.where(known, ratio, np.where(fallback, other, 0.0))
-                    each = np.bincount(of, ratio[inverse], len(start))[word]
-                    count = np.bincount(text, minlength=n)
-                    whole = np.bincount(text, each, n) / np.maximum(count, 1)
-                    if len(each):
-                        # Sums of the last PASSAGE words that belong to the same text.
-                        sums = np.append(0.0, np.cumsum(each))
-                        first = np.cumsum(count) - count
-                        at = np.arange(len(each)) + 1
-                        window = sums[at] - sums[np.maximum(at - PASSAGE, first[text])]
-                        some = np.flatnonzero(count)
-                        passage[some] = np.maximum.reduceat(window, first[some]) / PASSAGE
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(whole), pa.array(passage)], names=["id", "whole", "passage"])
-
-    return rows.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, whole double, passage double")
+            for part, _, _ in slices(batch, 1):
+                own = pa.array(np.full(part.num_rows, uuid.uuid4().int >> 65, np.int64))
+                yield pa.RecordBatch.from_arrays([own, *part.columns], names=["slice", "id", "text"])
+
+    def score_slice(texts: pa.Table, found: pa.Table) -> pa.Table:
+        ratios = _sorted(found)
+        batches = texts.select(["id", "text"]).combine_chunks().to_batches()
+        return pa.Table.from_batches([scored for batch in batches for scored in _scores(batch, *ratios)])
+
+    # Stored, since slices get their numbers at random.
+    sliced = stored(rows.mapInArrow(cut, f"slice long, id {kind}, text string"), "text-slices")
+    found = sliced.mapInArrow(_slice_keys, "slice long, key long").join(table, "key").select("slice", "key", "ratio")
+    return sliced.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(score_slice, schema)
 
 
 def toxicity_scores(
