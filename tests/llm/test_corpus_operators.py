@@ -292,3 +292,15 @@ def test_linked_vectors_equal_all_cosines(spark):
             todo += new
         assert got[i].component_id == min(reach)
     assert embeddings.linked_vectors(df.limit(0)).count() == 0
+
+
+def test_close_vectors_share_a_filter():
+    rng = np.random.default_rng(1)
+    x, y = rng.standard_normal((2, 3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    cosine = rng.uniform(0.93, 0.95, (3000, 1))
+    code = embeddings.ProductCode(64)
+    own, other = (set(zip(*(a.tolist() for a in code.passed(v)))) for v in (x, cosine * x + np.sqrt(1 - cosine**2) * y))
+    assert len({row for row, _ in own & other}) == 3000

@@ -51,7 +51,8 @@ class ProductCode:
         turned = vectors @ self.rotation
         scores = [turned[:, cut] @ w.T for cut, w in zip(self.cuts, self.words)]
         rest = np.cumsum([s.max(axis=1) for s in scores[::-1]], axis=0)[::-1]
-        limit = np.minimum(self.threshold, 0.9 * rest[0])  # vectors far from all directions list their best ones
+        # Vectors far from all directions list their best ones; above 0.8, some close pairs share none.
+        limit = np.minimum(self.threshold, 0.8 * rest[0])
         row, code, total = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
         for b in range(BLOCKS):
             # Go on only with prefixes that the best words of the later blocks can still lift over the limit.
