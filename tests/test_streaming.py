@@ -96,3 +96,36 @@ def test_arrival_counts_do_not_double_count(spark, tiny, landing, scratch_dir):
     got = streams.arrivals(spark, partials)
     assert got.agg(F.sum("row_count")).first()[0] == table.num_rows
     assert _rows(got) == _rows(streams.stream_feed_arrivals(spark, tiny, scratch_dir))
+
+
+def test_silence_is_raised_and_withdrawn(spark, scratch_dir):
+    folder, table, ck = (os.path.join(scratch_dir, n) for n in ("landing", "silence", "ck"))
+    day = dt.date(2024, 5, 31)
+
+    def land(rows):
+        marks(spark, [(c, day + dt.timedelta(days=n), None, None, None) for c, n in rows]).coalesce(1).write.mode("append").parquet(folder)
+        for _ in range(2):  # the second run finds nothing new and must repeat nothing
+            streams.run_silent_bonds(spark, folder, table, ck, pattern="*.parquet")
+        return {(r.cusip, r.silent_days) for r in streams.current_silence(spark, table).collect()}
+
+    assert land([("AAA", 0), ("BBB", 0), ("BBB", 20)]) == set()
+    assert land([(None, 21)]) == {("AAA", 21)}  # another bond's mark raises the alert
+    assert land([("aaa ", -7), ("CCC", 90)]) == {("AAA", 21)}  # older, and after the run date
+    assert land([("aaa ", 14)]) == set()
+    events = spark.read.parquet(os.path.join(table, "events")).orderBy("batch_id").collect()
+    assert [(r.event, r.cusip, r.batch_id) for r in events] == [("raised", "AAA", 1), ("withdrawn", "AAA", 3)]
+
+
+def test_a_replaced_table_is_read_afresh(spark, scratch_dir):
+    source, path = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "in", "dealer_marks.parquet")
+    os.makedirs(source)
+    jobs = [streams.stream_latest_marks, streams.stream_feed_arrivals, streams.stream_price_alerts, streams.stream_silent_bonds]
+    first, second = dt.date(2024, 5, 31), dt.date(2024, 6, 28)
+    for name, count in (("OLD", 3), ("NEW", 2)):
+        rows = [(f"{name}{i}", day, None, D(price), None) for i in range(count) for day, price in ((first, "100"), (second, "90"))]
+        pq.write_table(marks(spark, [*rows, (name, first, None, D("1"), None)]).toArrow(), path)
+        got = [job(spark, source, scratch_dir).collect() for job in jobs]
+        assert {r.cusip for r in got[0]} == {name, *(f"{name}{i}" for i in range(count))}
+        assert sum(r.row_count for r in got[1]) == 2 * count + 1
+        assert {r.cusip for r in got[2]} == {f"{name}{i}" for i in range(count)}
+        assert [r.cusip for r in got[3]] == [name]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.config import DEFAULT_AS_OF, output_root
 from tidemark.functions.text import bond_key, in_ci
 from tidemark.operators.filters import where_equal
+from tidemark.operators.similar_names import similar_names
 from tidemark.plans.feeds import repeated_rows
 from tidemark.plans.book import ACTIVE_STATUSES, LAYER, analysis_ok, book_tables, instrument_checks, layer_terms, sponsor_ok
 from tidemark.sources.sinks import dated_path, write_table
@@ -107,6 +108,16 @@ def sponsor_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sponsor_name_variants(spark: SparkSession, tables_dir: str, edits: int = 2) -> DataFrame:
+    """Sponsor names that one or two typing errors turn into another sponsor's name, case and outer blanks ignored."""
+    name = F.lower(F.trim("Sponsor"))
+    held = load(spark, tables_dir, "sponsorlookup").where(name != "").groupBy(name.alias("name")).agg(F.countDistinct("SponsorID").alias("sponsors"))
+    pairs = similar_names(held, edits)
+    for side in "ab":
+        pairs = pairs.join(held.select(F.col("name").alias(f"name_{side}"), F.col("sponsors").alias(f"sponsors_{side}")), f"name_{side}")
+    return pairs.select("name_a", "name_b", "edits", "sponsors_a", "sponsors_b")
+
+
 def master_checks(sponsors: DataFrame, instruments: DataFrame, terms: DataFrame, activity: DataFrame) -> DataFrame:
     """The nine key and repeat checks of the master tables, one row each (zeros included)."""
 

@@ -42,7 +42,8 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = True) -> Dat
 _STORED_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
 
 
-def _stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Modification time and length of a file or folder: both stay the same until it is replaced."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
@@ -51,7 +52,7 @@ def _stamp(spark: SparkSession, path: str) -> tuple[int, int]:
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType:
     """The schema a Parquet table is stored with (cached per path and modification stamp)."""
-    key = (path, *_stamp(spark, path))
+    key = (path, *stamp(spark, path))
     if key not in _STORED_SCHEMAS:
         _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
     return _STORED_SCHEMAS[key]

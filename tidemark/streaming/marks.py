@@ -11,19 +11,21 @@ a scheduled job keeps a table current; pass another trigger for an always-on que
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import output_root, shared_dir, stable_name
-from tidemark.functions.dates import MICROS_PER_DAY
+from tidemark.config import DEFAULT_AS_OF, output_root, shared_dir, stable_name
+from tidemark.functions.dates import MICROS_PER_DAY, lit_date
 from tidemark.functions.text import bond_key, book_key
 from tidemark.operators.history import change_events, latest_value_by_date
 from tidemark.operators.snapshots import DATE
 from tidemark.plans.book import ACTIVE_BOOK_CTE, load_active_book
 from tidemark.schemas import DEALER_MARKS
+from tidemark.sources.tables import stamp, table_path
 from tidemark.sources.versions import complete_versions, remove_version, write_version
 
 LATEST_COLUMNS = ["cusip", DATE, "NotionalOutstanding", "MidPrice", "Coupon", "LoadedAt"]
@@ -168,8 +170,66 @@ def arrivals(spark: SparkSession, partials_path: str) -> DataFrame:
     )
 
 
+def silent_bonds(last_dates: DataFrame, silence_days: int = 21) -> DataFrame:
+    """``cusip, last_date, silent_days``: bonds whose last mark is ``silence_days`` or more before
+    the newest mark of all. ``last_dates`` has one row per bond; marks without an identifier
+    count, as a NULL bond, for the newest date only."""
+    clock = last_dates.select(F.max("last_date")).scalar()
+    silent = last_dates.where(F.col("cusip").isNotNull()).withColumn("silent_days", F.datediff(clock, "last_date"))
+    return silent.where(F.col("silent_days") >= silence_days).select("cusip", "last_date", "silent_days")
+
+
+def _record_silence(table_path: str, silence_days: int):
+    """foreachBatch sink: every bond's last date after this batch, and the alerts that it raised or withdrew.
+
+    Both are stored under the batch's number and compared with the batch before, so a batch that
+    runs again after a stop writes the same alerts in the same place.
+    """
+    written: list[str] = []
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        folders = [f"{table_path}/bonds/version={i:010d}" for i in (batch_id - 1, batch_id)]
+        batch.write.mode("overwrite").parquet(folders[1])
+        now = spark.read.schema(batch.schema).parquet(folders[1])
+        before = spark.read.schema(batch.schema).parquet(folders[0]) if batch_id else now.limit(0)
+        was, is_ = (silent_bonds(d, silence_days) for d in (before, now))
+        raised = is_.join(was, "cusip", "left_anti").select(F.lit("raised").alias("event"), "cusip", "last_date")
+        withdrawn = was.join(is_, "cusip", "left_anti").select(F.lit("withdrawn").alias("event"), "cusip", "last_date")
+        raised.union(withdrawn).write.mode("overwrite").parquet(f"{table_path}/events/batch_id={batch_id}")
+        if folders[1] not in written:
+            written.append(folders[1])
+        while len(written) > 2:
+            remove_version(spark, written.pop(0))
+
+    return apply
+
+
+def run_silent_bonds(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, as_of: _dt.date = DEFAULT_AS_OF, silence_days: int = 21,
+    pattern: str = "dealer_marks*.parquet", max_files: int | None = None, trigger: dict | None = None,
+) -> None:
+    """Raise an alert when a bond has had no mark for ``silence_days``, and withdraw it when one arrives.
+
+    The clock is the newest date of any mark received, so other bonds' marks raise a silent bond's
+    alert. The state is one date per bond; late marks are never dropped. ``<table_path>/events``
+    lists alerts as they are raised and withdrawn, by batch; :func:`current_silence` gives those in force.
+    """
+    marks = mark_stream(spark, source_dir, pattern, max_files).where(F.col(DATE) <= lit_date(as_of))
+    last = marks.groupBy(bond_key("CUSIP").alias("cusip")).agg(F.max(DATE).alias("last_date"))
+    sink = _record_silence(table_path, silence_days)
+    _start(last.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(sink), trigger).awaitTermination()
+
+
+def current_silence(spark: SparkSession, table_path: str, silence_days: int = 21) -> DataFrame:
+    """The alerts in force after the newest complete batch."""
+    return silent_bonds(current_table(spark, f"{table_path}/bonds"), silence_days)
+
+
 def _state_dir(spark: SparkSession, name: str, source_dir: str, out_root: str | None) -> str:
-    return os.path.join(output_root(spark, out_root), "streams", f"{name}-{stable_name(os.path.abspath(source_dir))}")
+    """A job's folder for one state of its source: a replaced marks table is read afresh."""
+    source = table_path(os.path.abspath(source_dir) if "://" not in source_dir else source_dir, "dealer_marks")
+    return os.path.join(output_root(spark, out_root), "streams", f"{name}-{stable_name(source, *map(str, stamp(spark, source)))}")
 
 
 def stream_latest_marks(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -203,6 +263,13 @@ def stream_feed_arrivals(spark: SparkSession, tables_dir: str, out_root: str | N
     return arrivals(spark, f"{base}/partials")
 
 
+def stream_silent_bonds(spark: SparkSession, tables_dir: str, out_root: str | None = None, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Bonds without a mark for three weeks, from the marks stream."""
+    base = _state_dir(spark, f"silent_bonds-{as_of}", tables_dir, out_root)
+    run_silent_bonds(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", as_of, pattern="dealer_marks.parquet")
+    return current_silence(spark, f"{base}/table")
+
+
 STREAM_LATEST_MARKS_SQL = """
 SELECT cusip, DateOfIndication, NotionalOutstanding, MidPrice, Coupon, LoadedAt FROM (
   SELECT upper(rtrim(CUSIP)) AS cusip, *, row_number() OVER (PARTITION BY upper(rtrim(CUSIP))
@@ -236,3 +303,9 @@ m AS (SELECT *, lag(d) OVER w AS previous_date, lag(price) OVER w AS previous_pr
 SELECT cusip, d AS DateOfIndication, previous_date, previous_price, price FROM m
 WHERE abs(price - previous_price) > 0.03 * abs(previous_price)
 """
+
+STREAM_SILENT_BONDS_SQL = """
+WITH m AS (SELECT upper(rtrim(CUSIP)) AS cusip, DateOfIndication AS d FROM dealer_marks WHERE DateOfIndication <= DATE '2024-06-28')
+SELECT cusip, max(d) AS last_date, CAST((SELECT max(d) FROM m) - max(d) AS INTEGER) AS silent_days
+FROM m WHERE cusip IS NOT NULL GROUP BY cusip HAVING (SELECT max(d) FROM m) - max(d) >= 21
+"""
