@@ -8,11 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tidemark.plans import audits, book, changes, consistency, deliveries, events, exports, exposure, feeds, identifiers, jobs
-from tidemark.plans import knowledge
+from tidemark.plans import composite, knowledge, periods, regimes, review, survival
 from tidemark.plans import models, quotes, reconciliation, revisions, series, valuation
 from tidemark.streaming import marks
 
-MODULES = (knowledge, audits, book, changes, deliveries, exposure, feeds, jobs, models, quotes, reconciliation, series, marks, consistency, valuation, events, exports, identifiers, revisions)
+MODULES = (composite, knowledge, periods, regimes, review, survival, audits, book, changes, deliveries, exposure, feeds, jobs, models, quotes, reconciliation, series, marks, consistency, valuation, events, exports, identifiers, revisions)
 
 
 def find(name: str) -> Callable[..., DataFrame]:
