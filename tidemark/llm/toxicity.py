@@ -29,6 +29,8 @@ PASSAGE = 8
 MAX_LABELLED = 200_000
 #: Largest table of likelihood ratios that every task gets whole; a larger one is joined.
 MAX_SHARED = 10_000_000
+#: Distinct grams whose counts a task holds before it sends them.
+MAX_HELD = 500_000
 CONTEXT = 1 << 48
 
 
@@ -56,21 +58,40 @@ def _grams(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
     return gram, word
 
 
+def _counted(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of some texts, and how often each is in toxic, in ordinary and in all of them."""
+    text, word, start, end = _distinct_words(data, offsets)
+    label = labels[text]
+    gram, of = _grams(data, start, end)
+    unique, inverse = np.unique(gram, return_inverse=True)
+    per_word = (np.bincount(word if own is None else word[own], minlength=len(start)) for own in (label == 1, label == 0, None))
+    return unique, np.stack([np.bincount(inverse, n[of], len(unique)).astype(np.int64) for n in per_word])
+
+
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(text, class) rows to gram counts: in toxic, in ordinary and in all texts."""
+    """(text, class) rows to gram counts: in toxic, in ordinary and in all texts.
+
+    Small slices need little memory; their counts are added up here before they are sent.
+    """
+    grams, counts = np.zeros(0, np.int64), np.zeros((3, 0), np.int64)
+
+    def sent() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(grams), *map(pa.array, counts)], names=["gram", "toxic", "ordinary", "every"])
+
     for batch in batches:
-        for part, data, offsets in slices(batch, 0, 8 << 20):
+        for part, data, offsets in slices(batch, 0):
             if not len(data):
                 continue
-            text, word, start, end = _distinct_words(data, offsets)
-            label = part.column(1).to_numpy(zero_copy_only=False)[text]
-            gram, of = _grams(data, start, end)
-            unique, inverse = np.unique(gram, return_inverse=True)
-            out = [pa.array(unique)]
-            for own in (label == 1, label == 0, None):
-                per_word = np.bincount(word if own is None else word[own], minlength=len(start))
-                out.append(pa.array(np.bincount(inverse, per_word[of], len(unique)).astype(np.int64)))
-            yield pa.RecordBatch.from_arrays(out, names=["gram", "toxic", "ordinary", "every"])
+            new, own = _counted(data, offsets, part.column(1).to_numpy(zero_copy_only=False))
+            both, added = np.concatenate((grams, new)), np.concatenate((counts, own), axis=1)
+            order = np.argsort(both, kind="stable")
+            both = both[order]
+            first = np.flatnonzero(np.concatenate(([True], both[1:] != both[:-1])))
+            grams, counts = both[first], np.add.reduceat(added[:, order], first, axis=1)
+            if len(grams) > MAX_HELD:
+                yield sent()
+                grams, counts = grams[:0], counts[:, :0]
+    yield sent()
 
 
 def _backoff(grams: DataFrame) -> DataFrame:
