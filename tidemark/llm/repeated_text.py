@@ -28,7 +28,9 @@ LENGTH = 400
 ANCHOR = 64
 SPAN = LENGTH - ANCHOR + 1
 #: Suffixes in a block of a run, and about how many a merging task gets.
-BLOCK, PER_MERGE = 2048, 150_000
+BLOCK, PER_MERGE = 2048, 75_000
+#: About how many bytes of string hashes one task compares, if every byte of the texts began a string.
+PART_BYTES = 96 << 20
 RUN = 500_000
 EMPTY = hashlib.sha256(b"").hexdigest()
 
@@ -174,7 +176,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([*empty, *(pa.array(c, pa.binary()) for c in zip(*rows))], names=names)
 
     for batch in batches:
-        for part, data, offsets in slices(batch, 2):
+        for part, data, offsets in slices(batch, 2, 1 << 20):
             sums = prefix_sums(data)
             start, anchor = anchors_of(data, offsets, sums)
             place = np.unique(anchor)
@@ -253,7 +255,7 @@ def _strings(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple
 def _hash_parts(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in slices(batch, 1):
+            for part, data, offsets in slices(batch, 1, 256 << 10):
                 wanted = part.column(2).flatten().to_numpy().view(np.uint64)
                 start, hashes = _strings(data, offsets, wanted)
                 text = np.searchsorted(offsets, start, "right") - 1
@@ -271,18 +273,26 @@ def _hash_parts(parts: int):
 
 def _repeated(key: tuple, rows: pa.Table) -> pa.Table:
     """Of each text's strings in one part of the hash space, those that occur more than once."""
-    blobs = rows.column("hashes").to_pylist()
-    every = np.concatenate([np.frombuffer(b, np.uint64) for b in blobs])
-    ordered = np.sort(every)
-    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if len(again):
-        hit = again[np.minimum(np.searchsorted(again, every), len(again) - 1)] == every
-    else:
-        hit = np.zeros(len(every), bool)
-    ends = np.cumsum([len(b) // 8 for b in blobs])
-    out = [every[a:b][hit[a:b]].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends)]
-    some = [i for i, x in enumerate(out) if x]
-    return pa.table({"id": rows.column("id").take(pa.array(some, pa.int64())), "hashes": pa.array([out[i] for i in some], pa.binary())})
+    chunks = [c for c in rows.column("hashes").chunks if len(c)]
+    # Views of the received buffers: the part exists once as received and once sorted.
+    ends = [np.frombuffer(c.buffers()[1], np.int32, len(c) + 1, 4 * c.offset) // 8 for c in chunks]
+    views = [np.frombuffer(c.buffers()[2], np.uint64, e[-1])[e[0] :] for c, e in zip(chunks, ends)]
+    ordered = np.concatenate(views)
+    ordered.sort()
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    del ordered
+    again = again[np.concatenate(([True], again[1:] != again[:-1]))] if len(again) else again
+    ids, found = rows.column("id").to_numpy(), []
+    at = 0
+    for view, end in zip(views, ends):
+        for a, b in zip(end - end[0], end[1:] - end[0]):
+            own = view[a:b]
+            if len(again):
+                hit = own[again[np.minimum(np.searchsorted(again, own), len(again) - 1)] == own]
+                if len(hit):
+                    found.append((ids[at], hit.tobytes()))
+            at += 1
+    return pa.table({"id": pa.array([i for i, _ in found], pa.int64()), "hashes": pa.array([h for _, h in found], pa.binary())})
 
 
 def kept_bytes(text: bytes, starts: np.ndarray) -> tuple[bytes, int]:
@@ -297,14 +307,14 @@ def kept_bytes(text: bytes, starts: np.ndarray) -> tuple[bytes, int]:
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for row in batch.to_pylist():
-            text = row["text"].encode()
-            data, wanted = np.frombuffer(text, np.uint8), np.array(row["anchors"], np.int64).view(np.uint64)
-            start, hashes = _strings(data, np.array([0, len(data)]), wanted)
-            kept, runs = kept_bytes(text, start[np.isin(hashes, np.frombuffer(b"".join(row["hashes"]), np.uint64))])
-            out.append((row["id"], kept, runs))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else ([],) * 3, (pa.int64(), pa.binary(), pa.int64()))], names=["id", "kept", "runs"])
+        for part, _, _ in slices(batch, batch.schema.get_field_index("text"), 512 << 10):
+            out = []
+            for id_, text, anchors, hashes in zip(*(part.column(c) for c in ("id", "text", "anchors", "hashes"))):
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                start, own = _strings(data, np.array([0, len(data)]), anchors.values.to_numpy().view(np.uint64))
+                repeated = np.frombuffer(b"".join(hashes.values.to_pylist()), np.uint64)
+                out.append((id_.as_py(), *kept_bytes(data.tobytes(), start[np.isin(own, repeated)])))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.int64()))], names=["id", "kept", "runs"])
 
 
 def without_repeats(documents: DataFrame, parts: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -331,7 +341,7 @@ def without_repeats(documents: DataFrame, parts: int | None = None) -> tuple[Dat
     wanted = firsts.select("id", F.explode("anchors").alias("anchor")).join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     suspects = stored(rows.join(wanted, "id").select("id", "text", "anchors"), "texts-with-repeats")
     size = suspects.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = parts or max(8, -(-size // (16 << 20)))
+    parts = parts or max(32, -(-size * 8 // PART_BYTES))  # at most one 8-byte hash for each byte of text
     hashes = suspects.mapInArrow(_hash_parts(parts), "part int, id long, hashes binary")
     again = hashes.groupBy("part").applyInArrow(_repeated, "id long, hashes binary").groupBy("id").agg(F.collect_list("hashes").alias("hashes"))
     return texts, suspects.join(again, "id").mapInArrow(_remove, "id long, kept binary, runs long")
