@@ -294,13 +294,43 @@ def test_linked_vectors_equal_all_cosines(spark):
     assert embeddings.linked_vectors(df.limit(0)).count() == 0
 
 
-def test_close_vectors_share_a_filter():
+@pytest.mark.parametrize("words", [8, 32, 128])
+def test_close_vectors_share_a_filter(words):
     rng = np.random.default_rng(1)
     x, y = rng.standard_normal((2, 3000, 64))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     y -= (x * y).sum(axis=1, keepdims=True) * x
     y /= np.linalg.norm(y, axis=1, keepdims=True)
     cosine = rng.uniform(0.93, 0.95, (3000, 1))
-    code = embeddings.ProductCode(64)
-    own, other = (set(zip(*(a.tolist() for a in code.passed(v)))) for v in (x, cosine * x + np.sqrt(1 - cosine**2) * y))
-    assert len({row for row, _ in own & other}) == 3000
+    code = embeddings.ProductCode(64, words)
+    own, other = code.passed(x), code.passed(cosine * x + np.sqrt(1 - cosine**2) * y)
+    assert own.shape == (3000, embeddings.passed_filters(words))
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(own, other)]) > 0.995
+
+
+def test_listed_filters_are_the_nearest_directions():
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((50, 12))
+    code = embeddings.ProductCode(12, 8)
+    parts = [(x @ code.rotation)[:, cut] @ w.T for cut, w in zip(code.cuts, code.words)]
+    scores = (parts[0][:, :, None, None] + parts[1][:, None, :, None] + parts[2][:, None, None, :]).reshape(50, -1)
+    assert np.array_equal(code.passed(x), np.sort(np.argsort(-scores, axis=1)[:, : code.count], axis=1))
+
+
+def test_rows_that_share_an_id_are_one_vector(spark):
+    one, two = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(1, one, 0), (1, one, 0), (2, one, 0), (3, two, 0), (None, one, 0), (4, one, 1)]
+    got = embeddings.linked_vectors(spark.createDataFrame(rows, "id long, embedding array<double>, label int")).collect()
+    assert sorted((r["id"] or 0, r.n_links, r.component_id) for r in got if r["id"]) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4)]
+    assert len(got) == 6
+
+
+def test_large_filters_are_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE", 16)
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal(16) + 0.2 * rng.standard_normal((150, 16))  # one group of near copies
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "id long, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    got = {r["id"]: r.n_links for r in embeddings.linked_vectors(df).collect()}
+    expected = (x @ x.T >= 0.93).sum(axis=1) - 1
+    assert sum(got.values()) >= 0.99 * expected.sum() > 0 and all(got[i] <= n for i, n in enumerate(expected.tolist()))

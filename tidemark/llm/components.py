@@ -13,14 +13,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates large-star and small-star steps: each turns every id's links towards its smallest
     neighbour, so the number of links never grows and the steps needed grow with the logarithm
-    of the longest chain. Minima are aggregated before the join, so an id with very many links is
-    never gathered in one task. Each step is stored in the shared folder.
+    of the longest chain. Minima are aggregated before the shuffle and stored, so that both sides
+    of a join are plain tables: adaptive execution can then split the links of an id that has very
+    many. Each step is stored in the shared folder.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least-neighbours")
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.distinct()
         lower = large.groupBy("a").agg(F.min("b").alias("m"))

@@ -1,13 +1,15 @@
 """Near-duplicate embeddings through spherical-cap filters.
 
-A filter is a direction, and a vector passes it when their inner product exceeds a threshold.
-Two vectors at a small angle pass many of the same filters, so links are searched only among
-vectors that share one, and verified by exact cosine in double precision.
+A filter is a direction, and a vector passes the ones that its inner product exceeds by its own
+threshold, set so that every vector passes equally many. Two vectors at a small angle pass many
+of the same filters, so links are searched only among vectors that share one, and verified by
+exact cosine in double precision.
 
 Directions come from random product codes: the rotated vector is cut into blocks, each block has
 its own random code words, and a direction joins one word per block. There are
-``WORDS ** BLOCKS`` directions, but the ones a vector passes are listed from the inner products
-with ``WORDS * BLOCKS`` code words, best first, without going through all.
+``words ** BLOCKS`` directions, but the ones a vector passes are listed from the inner products
+with ``words * BLOCKS`` code words, without going through all. The number of words grows with the
+table, so that a filter holds about as many vectors at every size.
 """
 
 from __future__ import annotations
@@ -24,43 +26,56 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.tables import read, stored
 
 BLOCKS = 3
-WORDS = 32
-#: Inner product with the unit vector above which it passes a filter; a random direction is
-#: about normal with variance 1 / dimension in these units.
-DEVIATIONS = 3.0
+#: Code words per block. With the most of them, a filter holds more vectors as the table grows.
+LEAST_WORDS, MOST_WORDS = 8, 1024
+#: Rows of one label that a filter should hold on average.
+FILTER_ROWS = 256
 #: Rows of one filter that are compared with one another at a time.
 TILE = 2048
 
 
+def code_words(rows: int) -> int:
+    """Words per block, a power of 2, for labels of up to ``rows`` vectors."""
+    words = LEAST_WORDS
+    while words < MOST_WORDS and rows * passed_filters(words) > FILTER_ROWS * words**BLOCKS:
+        words *= 2
+    return words
+
+
+def passed_filters(words: int) -> int:
+    """Filters per vector; with these, over 99.5% of pairs at cosine 0.93 in 64 dimensions share one."""
+    return int(8 * words**0.5)
+
+
 class ProductCode:
     """Random code words for unit vectors of ``dimension`` components."""
 
-    def __init__(self, dimension: int, seed: int = 99):
+    def __init__(self, dimension: int, words: int = LEAST_WORDS, seed: int = 99):
         rng = np.random.default_rng(seed)
+        self.size, self.count = words, passed_filters(words)
         self.rotation = np.linalg.qr(rng.standard_normal((dimension, dimension)))[0]
         self.cuts = np.array_split(np.arange(dimension), BLOCKS)
         self.words = []
         for cut in self.cuts:
-            w = rng.standard_normal((WORDS, len(cut)))
-            norm = np.maximum(np.linalg.norm(w, axis=1, keepdims=True), 1e-12)
-            self.words.append(w / norm * np.sqrt(len(cut) / dimension))
-        self.threshold = DEVIATIONS / np.sqrt(dimension)
-
-    def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, filter) for every filter that each unit vector passes."""
+            w = rng.standard_normal((words, len(cut)))
+            self.words.append(w / np.maximum(np.linalg.norm(w, axis=1, keepdims=True), 1e-12))
+        # A direction of the i-th, j-th and k-th best words has i * j * k - 1 better ones at least.
+        n = self.count
+        self.ranks = np.array([
+            (i, j, k) for i in range(min(words, n)) for j in range(min(words, n // (i + 1))) for k in range(min(words, n // ((i + 1) * (j + 1))))
+        ])
+
+    def passed(self, vectors: np.ndarray) -> np.ndarray:
+        """The filters that each unit vector passes, in ascending order: one row of ``count`` for each."""
         turned = vectors @ self.rotation
-        scores = [turned[:, cut] @ w.T for cut, w in zip(self.cuts, self.words)]
-        rest = np.cumsum([s.max(axis=1) for s in scores[::-1]], axis=0)[::-1]
-        # Vectors far from all directions list their best ones; above 0.8, some close pairs share none.
-        limit = np.minimum(self.threshold, 0.8 * rest[0])
-        row, code, total = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-        for b in range(BLOCKS):
-            # Go on only with prefixes that the best words of the later blocks can still lift over the limit.
-            open_ = total[:, None] + scores[b][row]
-            best = open_ + (rest[b + 1][row][:, None] if b + 1 < BLOCKS else 0)
-            at, word = np.nonzero(best >= limit[row][:, None])
-            row, code, total = row[at], code[at] * WORDS + word, open_[at, word]
-        return row, code
+        total, code = np.zeros((len(vectors), len(self.ranks))), np.zeros((len(vectors), len(self.ranks)), np.int64)
+        for cut, words, rank in zip(self.cuts, self.words, self.ranks.T):
+            scores = turned[:, cut] @ words.T
+            order = np.argsort(-scores, axis=1, kind="stable")
+            total += np.take_along_axis(scores, order, axis=1)[:, rank]
+            code = code * self.size + order[:, rank]
+        best = np.argsort(-total, axis=1, kind="stable")[:, : self.count]
+        return np.sort(np.take_along_axis(code, best, axis=1), axis=1)
 
 
 def _matrix(lists: pa.Array, size: int) -> np.ndarray:
@@ -73,7 +88,7 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _filters(vectors: DataFrame) -> DataFrame:
+def _filters(vectors: DataFrame, words: int) -> DataFrame:
     """The vectors that can be compared, with the filters that each passes."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes: dict[int, ProductCode] = {}
@@ -87,10 +102,10 @@ def _filters(vectors: DataFrame) -> DataFrame:
                     good = np.flatnonzero(np.isfinite(x).all(axis=1) & x.any(axis=1))
                     if not len(good):
                         continue
-                    row, code = codes.setdefault(size, ProductCode(size)).passed(_unit(x[good]))
-                    lists = pa.ListArray.from_arrays(
-                        pa.array(np.searchsorted(row, np.arange(len(good) + 1)), pa.int32()), pa.array(code, pa.int32())
-                    )
+                    if size not in codes:
+                        codes[size] = ProductCode(size, words)
+                    code = codes[size].passed(_unit(x[good]))
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, code.size + 1, code.shape[1]), pa.int32()), pa.array(code.ravel(), pa.int32()))
                     kept = own.take(pa.array(good))
                     yield pa.RecordBatch.from_arrays([*kept.columns, lists], names=[*kept.schema.names, "filters"])
 
@@ -117,6 +132,19 @@ def _spanning(n: int, a: np.ndarray, b: np.ndarray) -> list[int]:
     return keep
 
 
+def _met_before(filters: np.ndarray, code: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether rows i and j share a filter below ``code``, which both pass; rows of ``filters`` ascend."""
+    met, open_ = np.zeros(len(i), bool), np.arange(len(i))
+    p, q = np.zeros(len(i), np.intp), np.zeros(len(i), np.intp)
+    while len(open_):
+        a, b = filters[i[open_], p[open_]], filters[j[open_], q[open_]]
+        met[open_[(a == b) & (a < code)]] = True
+        p[open_] += a < b
+        q[open_] += b < a
+        open_ = open_[(a != b) & (np.maximum(a, b) < code)]
+    return met
+
+
 def _links(rows: pa.Table, threshold: float) -> pa.RecordBatch:
     """Links inside one pair of tiles of one filter: each vector's number, and a spanning set."""
     code, left, right = (rows.column(c)[0].as_py() for c in ("filter", "left", "right"))
@@ -124,27 +152,20 @@ def _links(rows: pa.Table, threshold: float) -> pa.RecordBatch:
     ids, copies, tile = (rows.column(c).to_numpy() for c in ("id", "copies", "tile"))
     lists = rows.column("embedding").combine_chunks()
     x = _unit(_matrix(lists, len(lists[0])))
-    passed = rows.column("filters").combine_chunks()
-    owner = np.repeat(np.arange(len(ids)), pc.list_value_length(passed).to_numpy())
-    earlier = passed.flatten().to_numpy()
-    owner, earlier = owner[earlier < code], earlier[earlier < code]
+    filters = rows.column("filters").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     one, two = np.flatnonzero(tile == left), np.flatnonzero(tile == right)
     counts, edges = np.zeros(len(ids), np.int64), []
-    marks = None
     for at in range(0, len(one), 256):
         own = one[at : at + 256]
         i, j = np.nonzero(x[own] @ x[two].T >= threshold)
+        i, j = own[i], two[j]
         if left == right:
-            i, j = i[own[i] < two[j]], j[own[i] < two[j]]
+            i, j = i[i < j], j[i < j]
+        # A pair counts only in the first filter that both vectors pass.
+        new = ~_met_before(filters, code, i, j)
+        i, j = i[new], j[new]
         if not len(i):
             continue
-        if marks is None:
-            names, place = np.unique(earlier, return_inverse=True)
-            marks = np.zeros((len(ids), len(names)), np.float32)
-            marks[owner, place] = 1
-        # A pair counts only in the first filter that both vectors pass.
-        new = (marks[own] @ marks[two].T)[i, j] == 0
-        i, j = own[i[new]], two[j[new]]
         counts += np.bincount(i, copies[j], len(ids)).astype(np.int64) + np.bincount(j, copies[i], len(ids)).astype(np.int64)
         keep = _spanning(len(ids), i, j)
         edges.append((ids[i[keep]], ids[j[keep]]))
@@ -183,20 +204,26 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     vectors of one label are compared once and counted by their number, so a large group of
     copies costs no more than one vector. Rows of a filter are compared tile by tile, each pair
     of tiles in a group of its own; links leave the tasks as counts and spanning sets, never as
-    all pairs.
+    all pairs. Rows that share an id count as one vector (that of the smallest label, then digest)
+    and all get its result. Rows without an id link with nothing.
     """
-    rows = vectors.where("label is not null and embedding is not null")
-    digest = rows.select("id", "label", "embedding", F.xxhash64("embedding").alias("k1"), F.xxhash64(F.lit(1), "embedding").alias("k2"))
-    copies = digest.groupBy("label", "k1", "k2").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    distinct = digest.join(copies, ["label", "k1", "k2"]).where("id = first")
+    digest = vectors.where("id is not null and label is not null and embedding is not null").select(
+        "id", "label", "embedding", F.xxhash64("embedding").alias("k1"), F.xxhash64(F.lit(1), "embedding").alias("k2")
+    )
+    member = stored(digest.groupBy("id").agg(F.min(F.struct("label", "k1", "k2")).alias("k")).select("id", "k.*"), "vector-digests")
+    copies = stored(member.groupBy("label", "k1", "k2").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
+    largest = copies.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    distinct = digest.join(copies.withColumnRenamed("first", "id"), ["id", "label", "k1", "k2"]).dropDuplicates(["id"])
     # The passed filters of a vector travel with it, to count a pair once.
-    found = stored(_filters(distinct.select("id", "label", "embedding")).join(copies.select(F.col("first").alias("id"), "copies"), "id"), "filters")
+    found = stored(_filters(distinct.select("id", "label", "copies", "embedding"), code_words(largest)), "filters")
     # Vectors of different lengths never meet.
     spread = found.withColumn("filter", F.explode("filters")).withColumn("filter", F.col("filter") + F.shiftleft(F.size("embedding").cast("long"), 32))
-    tiles = spread.groupBy("label", "filter").agg(F.count("*").alias("rows")).where("rows > 1").select(
-        "label", "filter", F.ceil(F.col("rows") / TILE).cast("int").alias("tiles")
+    # Only filters of more than one tile are listed, so this table is short and the vectors need no shuffle to find theirs.
+    tiles = stored(
+        spread.groupBy("label", "filter").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")).where("tiles > 1"), "large-filters"
     )
-    placed = spread.join(tiles, ["label", "filter"]).withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
+    placed = spread.join(tiles, ["label", "filter"], "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    placed = placed.withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
     # A tile goes to every pair of tiles it is part of.
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
     group = ["label_key", "filter", "left", "right"]
@@ -208,11 +235,11 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     result = stored(compared, "vector-links")
     counts = result.where("n > 0").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others"))
     groups = connected_components(result.where("n = 0").select("a", "b")).withColumnRenamed("id", "first")
-    member = digest.select("id", "label", "k1", "k2").join(copies, ["label", "k1", "k2"])
-    valid = found.select(F.col("id").alias("first"), F.lit(True).alias("valid"))
-    known = member.join(valid, "first").join(counts, "first", "left").join(groups, "first", "left").select(
-        "id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id")
+    valid = found.select(F.col("id").alias("first"))
+    classes = copies.join(valid, "first").join(counts, "first", "left").join(groups, "first", "left").select(
+        "label", "k1", "k2", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id")
     )
+    known = member.join(classes, ["label", "k1", "k2"]).select("id", "n_links", "component_id")
     return vectors.select("id").join(known, "id", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )
