@@ -173,6 +173,24 @@ def test_a_large_group_does_not_part_near_copies(spark):
     assert {r["id"] for r in found.where("group_id = 0").collect()} == set(range(25))
 
 
+def test_near_copies_are_found_at_every_similarity_and_partitioning(spark):
+    rng = random.Random(21)
+    rows = []
+    for size in (2,) * 30 + (120,):  # pairs, and one large group
+        base = [f"w{rng.randrange(10**9)}" for _ in range(200)]
+        for _ in range(size):
+            changed = set(rng.sample(range(200), rng.randint(0, 6)))
+            rows.append((len(rows), "shared opening line of words " + " ".join(f"x{rng.randrange(10**9)}" if i in changed else w for i, w in enumerate(base))))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    close = [(i, j) for i in range(len(rows)) for j in range(i) if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = ({r["id"]: r.group_id for r in near_duplicates.near_duplicate_groups(df.repartition(n)).collect()} for n in (1, 60))
+    assert one == many
+    assert sum(one[i] == one[j] for i, j in close) >= 0.9 * len(close) > 0
+    pairs = [(i, j) for i, j in close if i < 60]
+    assert sum(one[i] == one[j] for i, j in pairs) >= 0.9 * len(pairs) > 0
+
+
 def test_repeated_passages_equal_a_plain_search(documents, texts, empty):
     data = [(t or "").encode() for t in texts]
     count = Counter(t[i : i + 400] for t in data for i in range(len(t) - 399))
