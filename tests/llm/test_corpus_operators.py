@@ -89,6 +89,15 @@ def test_shards_are_even_and_slots_have_no_gaps(documents, empty):
     assert sharding.kd_tree_shards(none, [F.col("bytes")], 5, F.lit(1).cast("long"), F.col("doc_id"), F.col("bytes")).count() == 0
 
 
+def test_shards_of_tables_with_any_column_names(spark):
+    rows = [(i, i % 7, "n", 0, "b", None) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, size int, node string, places int, bucket string, first string")
+    made = sharding.kd_tree_shards(df, [F.col("size") * 1000], 4, F.crc32(F.col("id").cast("string").cast("binary")), F.col("id"), F.col("size") + 1)
+    assert made.columns == ["id", "node", "places", "bucket", "first", "size", "shard", "slot"]
+    got = made.collect()
+    assert sorted((r.id, r.size) for r in got) == [(i, i % 7 + 1) for i in range(60)] and {r.shard for r in got} == set(range(4))
+
+
 def test_mix_reaches_its_weights_and_repeats_itself(spark, documents, empty):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"), F.when(F.col("id") % 10 == 0, "a").otherwise("b").alias("source"))
     mixed = mixing.mix(many, weights={"a": 1, "b": 1})

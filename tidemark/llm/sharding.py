@@ -82,11 +82,16 @@ def kd_tree_shards(
     ``dimensions`` are numbers from 0 to 2**20, scaled so that equal distances mean equally much
     (null counts as 0); ``imbalance`` is the part of a shard's bytes by which one cut may miss
     its quantile. Slots number the rows of each shard from 0 without gaps. ``documents`` should
-    be narrow: it is stored once per level of the tree. An empty table gives an empty result.
+    be narrow: it is stored once per level of the tree. An empty table gives an empty result. Columns
+    that are already named ``size``, ``shard`` or ``slot`` can be used above, but give way to the new ones.
     """
     places = F.array(*(_place(F.coalesce(c, F.lit(0)), digest, row) for c in dimensions))
     points = stored(
-        documents.select("*", weight.cast("long").alias("size"), places.alias("places"), F.lit(0).alias("node")), "shard-points"
+        documents.select(
+            F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("own"), row.alias("order"),
+            weight.cast("long").alias("size"), places.alias("places"), F.lit(0).alias("node"),
+        ),
+        "shard-points",
     )
     total = points.agg(F.sum("size")).first()[0] or 0
     tolerance = max(1.0, imbalance * total / shards)
@@ -101,12 +106,14 @@ def kd_tree_shards(
         split = _small(points, [(n, plan[n][0], c) for n, c in cuts.items()], "node int, axis int, cut long")
         right = (F.element_at("places", F.col("axis")) >= F.col("cut")).cast("int")
         node = F.when(F.col("cut").isNull(), F.col("node")).otherwise(2 * F.col("node") + 1 + right)
-        points = stored(points.join(split, "node", "left").select(*documents.columns, "size", "places", node.alias("node")), "shard-points")
+        points = stored(points.join(split, "node", "left").select("own", "order", "size", "places", node.alias("node")), "shard-points")
         for n in cuts:
             first, k = leaves.pop(n)
             leaves[2 * n + 1], leaves[2 * n + 2] = (first, k // 2), (first + k // 2, k - k // 2)
     shard = _small(points, [(n, first) for n, (first, _) in leaves.items()], "node int, shard int")
-    return with_slots(points.join(shard, "node").select(*documents.columns, "size", "shard"), "shard", row)
+    placed = with_slots(points.join(shard, "node").select("own", "order", "size", "shard"), "shard", F.col("order"))
+    new = ("size", "shard", "slot")
+    return placed.select(*(F.col("own").getField(c).alias(c) for c in documents.columns if c.lower() not in new), *new)
 
 
 def with_slots(rows: DataFrame, shard: str, order: Column, per_bucket: int = 50_000) -> DataFrame:
