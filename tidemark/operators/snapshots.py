@@ -40,11 +40,12 @@ def _key_cols(keys: Sequence[Column | str]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
-def _orderable(kind: T.DataType) -> bool:
+def orderable(kind: T.DataType) -> bool:
+    """Whether values of a type can be sorted and hashed; maps cannot."""
     if isinstance(kind, T.StructType):
-        return all(_orderable(f.dataType) for f in kind.fields)
+        return all(orderable(f.dataType) for f in kind.fields)
     if isinstance(kind, T.ArrayType):
-        return _orderable(kind.elementType)
+        return orderable(kind.elementType)
     return not isinstance(kind, (T.MapType, T.VariantType))
 
 
@@ -64,7 +65,7 @@ def latest_per_key(
     """
     names = list(key_names) if key_names else [f"_k{i}" for i in range(len(keys))]
     order = list(order)
-    rest = [c for c in df.columns if c not in order and _orderable(df.schema[c].dataType)]
+    rest = [c for c in df.columns if c not in order and orderable(df.schema[c].dataType)]
     carried = [c for c in df.columns if c not in order and c not in rest]
     packed = []
     for c in order + rest:

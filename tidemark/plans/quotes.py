@@ -13,7 +13,7 @@ from tidemark.config import DEFAULT_AS_OF
 from tidemark.functions.dates import age_days, lit_date
 from tidemark.functions.text import bond_key, group_key
 from tidemark.operators.filters import recent
-from tidemark.operators.snapshots import DATE, latest_per_key, latest_snapshot, rank_by_recency
+from tidemark.operators.snapshots import DATE, latest_per_key, latest_snapshot, orderable, rank_by_recency
 from tidemark.schemas import FEEDS
 from tidemark.sources.tables import load
 
@@ -65,7 +65,7 @@ def latest_quote_per_bond(spark: SparkSession, tables_dir: str, as_of: _dt.date
     marks = load(spark, tables_dir, "dealer_marks").where(
         F.col("CUSIP").isNotNull() & (F.col(DATE) <= lit_date(as_of))
     )
-    rest = [c for c in marks.columns if c not in (DATE, "LoadedAt")]
+    rest = [c for c in marks.columns if c not in (DATE, "LoadedAt") and orderable(marks.schema[c].dataType)]
     packed = F.struct(F.col(DATE), F.col("LoadedAt"), *[F.col(f"`{c}`") for c in rest])
     g = marks.groupBy(bond_key("CUSIP").alias("cusip")).agg(
         F.max(packed).alias("_b"), F.count(F.lit(1)).alias("quote_rows")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import MICROS_PER_DAY
 from tidemark.functions.text import bond_key
-from tidemark.operators.snapshots import DATE, change_status, prior_dates
+from tidemark.operators.snapshots import DATE, change_status, orderable, prior_dates
 from tidemark.sources.tables import load
 
 
@@ -25,7 +25,7 @@ def change_revisions(marks: DataFrame, lookback_days: int = 7, threshold: str =
     )).alias("role")).select("as_of_date", F.col("role.day").alias(DATE), "role.is_current")
     rows = marks.where(F.col("CUSIP").isNotNull()).join(F.broadcast(roles), DATE)  # two rows per snapshot date
     sent = F.unix_micros("LoadedAt") <= (F.unix_date("as_of_date").cast("long") + sent_after_days) * MICROS_PER_DAY
-    newest = F.struct("LoadedAt", *(c for c in marks.columns if c not in (DATE, "LoadedAt")))
+    newest = F.struct("LoadedAt", *(c for c in marks.columns if c not in (DATE, "LoadedAt") and orderable(marks.schema[c].dataType)))
     current = F.col("is_current")
     picked = rows.groupBy("as_of_date", bond_key("CUSIP").alias("cusip")).agg(
         F.max(F.when(current, newest)).alias("curr"), F.max(F.when(~current, newest)).alias("prev"),
