@@ -7,11 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    embeddings, mixing, near_duplicates, packing, quality, repeated_text, secret_scan, sharding, token_counts, toxicity,
+    embeddings, mixing, near_duplicates, packing, quality, repeated_text, secret_scan, sharding, text_arrays, token_counts, toxicity,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, copy int, node string, id string"
@@ -361,3 +362,60 @@ def test_large_filters_are_compared_in_tiles(spark, monkeypatch):
     got = {r["id"]: r.n_links for r in embeddings.linked_vectors(df).collect()}
     expected = (x @ x.T >= 0.93).sum(axis=1) - 1
     assert sum(got.values()) >= 0.99 * expected.sum() > 0 and all(got[i] <= n for i, n in enumerate(expected.tolist()))
+
+
+def test_short_and_broken_passwords_are_found_by_their_names(spark):
+    rng = random.Random(9)
+    letters, digits = "abcdefghkmnpqrstuvwxyz", "23456789"
+
+    def made_up(n, marks=""):
+        return "".join(rng.choices(letters, k=n - 3 - len(marks))) + marks + "".join(rng.choices(digits, k=3))
+
+    forms = [  # made-up credentials: short ones, and longer ones that marks break
+        ("password=%s", lambda: made_up(8)), ("password: %s", lambda: made_up(11)), ('db_password = "%s"', lambda: made_up(12, "!@")),
+        ("login?user=bob&pwd=%s&next=1", lambda: made_up(10, "!")), ('{"api_key":"%s","n":3}', lambda: made_up(9)), ("secret='%s'", lambda: made_up(16, ",;")),
+    ]
+    rows, secrets = [], {}
+    for i in range(120):
+        form, value = forms[i % 6]
+        secrets[i] = value()
+        rows.append((i, f"{invented(rng, 9)} {form % secrets[i]} {invented(rng, 9)} {rng.randrange(10**15, 10**16)} host{i}.example.com end"))
+    plain = ["max_tokens=4096 and more", "password=abc1234 is too short", "password: ask.bob7@example.com for it", "auth: required today", "part no. ab12cd34 is here"]
+    rows += [(1000 + i, t) for i, t in enumerate(plain)]
+    clean = {r.doc_id: r.text for r in secret_scan.without_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected = {i: text.replace(secrets[i], "[secret]") if i in secrets else text for i, text in rows}
+    assert {i: t for i, t in clean.items() if t != expected[i]} == {}
+
+
+def test_few_different_words_count_at_every_length(spark):
+    rng = random.Random(10)
+    few = invented(rng, 60).split()
+    texts = {n: " ".join(rng.choices(few, k=n)) for n in (1999, 2001, 20_000)}
+    rows = quality.measure(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    votes = quality.supervise(rows, quality.default_rules()).select("vote_monotony", "n_distinct_words", "n_words").collect()
+    assert [r.vote_monotony for r in votes] == [-1, -1, -1]
+    for r in votes:
+        words = texts[r.n_words].split()
+        assert r.n_distinct_words == sum(len(set(words[i : i + 500])) for i in range(0, len(words), 500))
+
+
+def test_long_texts_in_pieces_give_the_same_results(texts, monkeypatch):
+    data = np.frombuffer(" ".join(t for t in texts if t).encode(), np.uint8)
+    ends = np.array([0, len(data)])
+    pieces = [list(text_arrays.in_pieces(data, ends, limit)) for limit in (300, 5000, len(data))]
+    assert all(b"".join(d.tobytes() for d, _ in p) == data.tobytes() for p in pieces) and len(pieces[0]) > 50 and len(pieces[2]) == 1
+    whole = near_duplicates._sets(data, ends), toxicity._counted(data, ends, np.array([1]))
+    parts = [toxicity._counted(*piece, np.array([1])) for piece in pieces[0]]
+    total = Counter()
+    for gram, counts in parts:
+        total.update(dict(zip(gram.tolist(), counts[2].tolist())))
+    assert total == dict(zip(whole[1][0].tolist(), whole[1][1][2].tolist()))
+    monkeypatch.setattr(near_duplicates, "in_pieces", lambda d, o: text_arrays.in_pieces(d, o, 300))
+    assert all((a == b).all() for a, b in zip(whole[0], near_duplicates._sets(data, ends)))
+    keys, ratios = np.sort(whole[1][0][::3]), np.linspace(-1, 1, len(whole[1][0][::3]))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([data.tobytes().decode()])], names=["id", "text"])
+    one = next(toxicity._scores(batch, keys, ratios))
+    monkeypatch.setattr(toxicity, "in_pieces", lambda d, o: text_arrays.in_pieces(d, o, 300))
+    cut = next(toxicity._scores(batch, keys, ratios))
+    assert cut.column("whole")[0].as_py() == pytest.approx(one.column("whole")[0].as_py())
+    assert cut.column("passage")[0].as_py() == pytest.approx(one.column("passage")[0].as_py())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import free_name, read, stored
-from tidemark.llm.text_arrays import prefix_sums, slices, span_hashes, words
+from tidemark.llm.text_arrays import in_pieces, prefix_sums, slices, span_hashes, words
 
 #: Characters after which nothing of a word before them can change how it is tokenized.
 _TAIL = np.zeros(256, bool)
@@ -110,7 +110,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int = 4096, end_id:
         encoder = WordTokenizer(tokenizer)
         for batch in batches:
             for part, data, offsets in slices(batch, 1):
-                ids, at = encoder.encode(data, offsets)
+                encoded = [encoder.encode(*piece) for piece in in_pieces(data, offsets)]
+                ids, at = encoded[0]
+                if len(encoded) > 1:  # one long text
+                    ids = np.concatenate([own for own, _ in encoded])
+                    at = np.array([0, len(ids)])
                 out = []
                 for doc, a, b in zip(part.column(0).to_pylist(), at[:-1].tolist(), at[1:].tolist()):
                     own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")

@@ -20,6 +20,8 @@ from tidemark.llm.tables import read, stored
 WHITE = "\t\n\x0b\x0c\r "
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+#: Words among which different ones are counted, so that variety means the same at every length.
+VARIETY_BLOCK = 500
 
 
 def _replaced(text: Column, characters: str, by: str) -> Column:
@@ -41,7 +43,8 @@ def measure(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     """Surface statistics of every whole text, one row per input row.
 
     Words are runs of anything but ASCII white space. ``n_repeat_words`` counts the words inside
-    8-word windows that occur at least twice in the same text. A null text counts as empty and
+    8-word windows that occur at least twice in the same text. ``n_distinct_words`` adds up the
+    different words of each block of ``VARIETY_BLOCK`` words. A null text counts as empty and
     gives zeros. Other columns are not carried.
     """
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
@@ -61,7 +64,9 @@ def measure(documents: DataFrame, id_column: str = "doc_id", text_column: str =
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("h"),
     )
-    hashed = hashed.select("*", F.size(F.array_distinct("h")).cast("long").alias("n_distinct_words"))
+    blocks = F.sequence(F.lit(1), F.greatest(F.size("h"), F.lit(1)), F.lit(VARIETY_BLOCK))
+    distinct = F.aggregate(blocks, F.lit(0).cast("long"), lambda n, at: n + F.size(F.array_distinct(F.slice("h", at, VARIETY_BLOCK))))
+    hashed = hashed.select("*", distinct.alias("n_distinct_words"))
     counts = [c for c in hashed.columns if c != "h"]
     # Hashes of 2, 4 and then 8 words in a row, each from two of the shorter ones.
     windows = hashed
@@ -113,8 +118,7 @@ def default_rules() -> dict[str, Column]:
     words = F.greatest("n_words", F.lit(1))
     symbols, exclaims, repeats = (F.col(c) / words for c in ("n_symbols", "n_exclaims", "n_repeat_words"))
     variety, length = F.col("n_distinct_words") / words, F.col("word_chars") / words
-    # Long texts use up their vocabulary, so few distinct words tell only in shorter ones.
-    monotonous = (variety < 0.3) & (F.col("n_words") < 2000)
+    monotonous = variety < 0.3
     plain = (symbols < 0.05) & (exclaims < 0.05) & ~monotonous
     return {
         "plain_prose": _vote(plain, ~plain),

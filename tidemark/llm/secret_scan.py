@@ -1,7 +1,8 @@
 """Secret scanning with a random forest that removes false positives.
 
 Candidates are long runs of letters and digits, several in a word if need be: keys and passwords,
-but also card numbers, addresses and codes. Those without digits need capitals or a telling name. A random forest on length, character transitions, dictionary coverage,
+but also card numbers, addresses and codes. Those without digits need capitals or a telling name.
+What is assigned to the name of a credential may be shorter and hold marks. A random forest on length, character transitions, dictionary coverage,
 path-likeness and neighbouring words tells them apart. Everything runs as Spark SQL and Spark ML.
 """
 
@@ -17,13 +18,31 @@ from tidemark.llm.quality import WHITE
 from tidemark.llm.tables import free_name, read, stored
 
 MIN_LENGTH = 12
+#: Least length of a value that is assigned to the name of a credential.
+MIN_NAMED = 8
 #: Labelled findings the forest is fitted on, of each label, chosen by a hash.
 MAX_LABELLED = 20_000
 DICTIONARY = 200
 #: Names of credentials; not "author" or "tokenizer".
 NAMES = "(?i)(pass|pwd|secret|token(?!i)|(api|access|account|private).?key|auth(?!ors?(?!i))|credential)"
-#: A value: a long run of the characters of keys, with its padding. An equals sign before another value is none.
-VALUE = f"[A-Za-z0-9_+/.-]{{{MIN_LENGTH},}}+(=++(?![\"']?[A-Za-z0-9_+/-]))?"
+#: Ends in the name of a credential and an assignment.
+ASSIGNED = f"{NAMES}[A-Za-z0-9_-]{{0,16}}[\"']?[=:]{{1,2}}[\"']?"
+
+
+def _mixed(stop: str) -> str:
+    """A run of anything but ``stop`` that has letters and also digits or marks."""
+    return f"(?=[^{stop}]*[0-9!@#$%^*~?])(?=[^{stop}]*[A-Za-z])[^{stop}]{{{MIN_NAMED},}}+"
+
+
+QUOTED, BARE = _mixed("\\s\"'"), _mixed("\\s\"'&,;<>(){}\\[\\]=:")
+#: What is assigned to such a name, up to its quote or else the next separator. Mail addresses are none.
+NAMED_VALUE = (
+    f"(?<={ASSIGNED})(?![A-Za-z0-9_.+-]*@[A-Za-z0-9-]+[.])"
+    f"((?<=[\"']){QUOTED}(?=[\"'])|{BARE}=*+(?![\"']?[A-Za-z0-9_+/-]))"
+)
+#: A value: such a one, or a long run of the characters of keys, with its padding. An equals sign before another value is none.
+VALUE = f"{NAMED_VALUE}|[A-Za-z0-9_+/.-]{{{MIN_LENGTH},}}+(=++(?![\"']?[A-Za-z0-9_+/-]))?"
+LONG_RUN = f"[A-Za-z0-9_+/.-]{{{MIN_LENGTH}}}"
 #: What follows a key that a value is assigned to.
 KEY_END = "^[\"']?[=:]+[\"']?[A-Za-z0-9_+/-]"
 MARK = "[secret]"
@@ -44,11 +63,17 @@ def candidates(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
     def before(i: Column) -> Column:
         return F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1))
 
+    def with_name(w: Column, i: Column) -> Column:
+        """The word; after a credential's name and an assignment, with a short name of its own in front."""
+        assigned = before(i).rlike("[=:][\"']?$") & F.replace(before(i), F.lit(" "), F.lit("")).rlike(f"{ASSIGNED}$")
+        return F.when(assigned, F.concat(F.lit("secret="), w)).otherwise(w)
+
     def suspicious(w: Column, i: Column) -> Column:
-        return (F.length(w) >= MIN_LENGTH) & w.rlike(VALUE) & (w.rlike("[0-9]|^[^a-z]{16,}$") | w.rlike(NAMES) | before(i).rlike(NAMES))
+        long = (F.length(w) >= MIN_LENGTH) & w.rlike(LONG_RUN) & (w.rlike("[0-9]|^[^a-z]{16,}$") | w.rlike(NAMES) | before(i).rlike(NAMES))
+        return (F.length(w) >= MIN_NAMED) & (long | with_name(w, i).rlike(NAMED_VALUE))
 
     found = words.select("id", "words", F.explode(
-        F.filter(F.transform("words", lambda w, i: F.when(suspicious(w, i), F.struct(w.alias("word"), i.alias("position")))), lambda s: s.isNotNull())
+        F.filter(F.transform("words", lambda w, i: F.when(suspicious(w, i), F.struct(with_name(w, i).alias("word"), i.alias("position")))), lambda s: s.isNotNull())
     ).alias("c"))
     near = found.select(
         "id", "c.position", before(F.col("c.position")).alias("before"),
@@ -64,7 +89,7 @@ def candidates(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
     each = near.select("id", "position", F.substring("before", -200, 200).alias("before"), F.substring("after", 1, 200).alias("after"), F.posexplode(parts).alias("part", "v"))
     return each.select(
         "id", "position", "part", "before", "after", "v.value", F.regexp_extract("v.name", "(//)?[A-Za-z0-9_.-]*[^A-Za-z0-9]*$", 0).alias("name"), "v.rest"
-    ).where(F.length("value") >= MIN_LENGTH)
+    ).where((F.length("value") >= MIN_LENGTH) | (F.length("value") >= MIN_NAMED) & F.col("name").rlike(f"{ASSIGNED}$"))
 
 
 def _named() -> Column:

@@ -1,7 +1,7 @@
 """Words and shingles of many texts at once, as numpy arrays over Arrow buffers.
 
 Texts are handled in slices of a few megabytes, so a task's memory does not depend on how many
-rows a batch has; only a single longer text makes a slice longer.
+rows a batch has. A single longer text makes a slice longer; ``in_pieces`` cuts it between words.
 """
 
 from __future__ import annotations
@@ -61,6 +61,28 @@ def slices(batch: pa.RecordBatch, text: int, limit: int = SLICE_BYTES) -> Iterat
         begin = end
 
 
+def in_pieces(data: np.ndarray, offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts of a slice as they are, or one longer text in pieces that begin at white space.
+
+    Pieces have about ``limit`` bytes; only a single longer word makes one longer.
+    """
+    if len(data) <= limit or len(offsets) != 2:
+        yield data, offsets
+        return
+    begin = 0
+    while begin < len(data):
+        end = begin + limit
+        while end < len(data):
+            white = _WHITE[data[end : end + limit]]
+            if white.any():
+                end += int(white.argmax())
+                break
+            end += limit
+        end = min(end, len(data))
+        yield data[begin:end], np.array([0, end - begin])
+        begin = end
+
+
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Sums from which ``span_hashes`` gets the hash of any span of ``data`` in constant time."""
     out = np.zeros(len(data) + 1, np.uint64)

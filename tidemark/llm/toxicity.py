@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import free_name, read, stored
-from tidemark.llm.text_arrays import prefix_sums, slices, span_hashes, words
+from tidemark.llm.text_arrays import in_pieces, prefix_sums, slices, span_hashes, words
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -79,10 +79,9 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(grams), *map(pa.array, counts)], names=["gram", "toxic", "ordinary", "every"])
 
     for batch in batches:
-        for part, data, offsets in slices(batch, 0):
-            if not len(data):
-                continue
-            new, own = _counted(data, offsets, part.column(1).to_numpy(zero_copy_only=False))
+        texts = ((part.column(1), *piece) for part, data, offsets in slices(batch, 0) if len(data) for piece in in_pieces(data, offsets))
+        for labels, data, offsets in texts:
+            new, own = _counted(data, offsets, labels.to_numpy(zero_copy_only=False))
             both, added = np.concatenate((grams, new)), np.concatenate((counts, own), axis=1)
             order = np.argsort(both, kind="stable")
             both = both[order]
@@ -163,19 +162,25 @@ def _looked_up(keys: np.ndarray, ratios: np.ndarray, wanted: np.ndarray) -> tupl
     return keys[at] == wanted, ratios[at]
 
 
+def _word_ratios(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and log-likelihood ratio of every word."""
+    text, word, start, end = _distinct_words(data, offsets)
+    gram, of = _grams(data, start, end)
+    unique, inverse = np.unique(gram, return_inverse=True)
+    known, ratio = _looked_up(keys, ratios, unique)
+    fallback, other = _looked_up(keys, ratios, (unique >> 8) + CONTEXT)
+    ratio = np.where(known, ratio, np.where(fallback, other, 0.0))
+    return text, np.bincount(of, ratio[inverse], len(start))[word]
+
+
 def _scores(batch: pa.RecordBatch, keys: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
     """(id, text) rows to ``id``, ``whole`` and ``passage``."""
     for part, data, offsets in slices(batch, 1):
         n = part.num_rows
         whole, passage = np.zeros(n), np.zeros(n)
         if len(data) and len(keys):
-            text, word, start, end = _distinct_words(data, offsets)
-            gram, of = _grams(data, start, end)
-            unique, inverse = np.unique(gram, return_inverse=True)
-            known, ratio = _looked_up(keys, ratios, unique)
-            fallback, other = _looked_up(keys, ratios, (unique >> 8) + CONTEXT)
-            ratio = np.where(known, ratio, np.where(fallback, other, 0.0))
-            each = np.bincount(of, ratio[inverse], len(start))[word]
+            pieces = [_word_ratios(*piece, keys, ratios) for piece in in_pieces(data, offsets)]
+            text, each = (np.concatenate(columns) for columns in zip(*pieces))
             count = np.bincount(text, minlength=n)
             whole = np.bincount(text, each, n) / np.maximum(count, 1)
             if len(each):
@@ -196,8 +201,8 @@ def _slice_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1], [True]))) if len(own) else own
         for a, b in zip(cuts[:-1], cuts[1:]):
             for _, data, offsets in slices(batch.slice(a, b - a), 2):
-                if len(data):
-                    gram = np.unique(_grams(data, *_distinct_words(data, offsets)[2:])[0])
+                for piece, ends in in_pieces(data, offsets) if len(data) else ():
+                    gram = np.unique(_grams(piece, *_distinct_words(piece, ends)[2:])[0])
                     keys = np.concatenate((gram, np.unique(gram >> 8) + CONTEXT))
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), own[a])), pa.array(keys)], names=["slice", "key"])
 
