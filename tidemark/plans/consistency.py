@@ -9,27 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.config import DEFAULT_AS_OF
 from tidemark.sources.tables import load, query_as_of
 
-# The two dates are a calendar-sized table; each feed is read for them only and reduced to one
+# The two dates are scalar subqueries, so each feed is read for them only, and reduced to one
 # row per bond before the join.
 SPREAD_VS_PRICE = """
 WITH common AS (
   SELECT DateOfIndication AS d FROM {marks} WHERE DateOfIndication <= :as_of
   INTERSECT SELECT DateOfIndication FROM {spreads} WHERE DateOfIndication <= :as_of
-), newest AS (SELECT max(d) AS d FROM common),
-days AS (
-  SELECT d, true AS is_current FROM newest
-  UNION ALL SELECT max(common.d), false FROM common CROSS JOIN newest WHERE common.d <= date_sub(newest.d, 7)
+), newest AS (SELECT max(d) AS d FROM common
+), previous AS (SELECT max(d) AS d FROM common WHERE d <= date_sub((SELECT d FROM newest), 7)
 ), s AS (
   SELECT upper(rtrim(CUSIP)) AS cusip,
-         max_by(FLT_SPREAD, CASE WHEN is_current THEN struct(LoadedAt, FLT_SPREAD) END) FILTER (WHERE is_current) AS spread,
-         max_by(FLT_SPREAD, CASE WHEN NOT is_current THEN struct(LoadedAt, FLT_SPREAD) END) FILTER (WHERE NOT is_current) AS previous_spread
-  FROM {spreads} JOIN days ON DateOfIndication = d
+         max_by(FLT_SPREAD, struct(LoadedAt, FLT_SPREAD)) FILTER (WHERE is_current) AS spread,
+         max_by(FLT_SPREAD, struct(LoadedAt, FLT_SPREAD)) FILTER (WHERE NOT is_current) AS previous_spread
+  FROM (SELECT CUSIP, FLT_SPREAD, LoadedAt, DateOfIndication = (SELECT d FROM newest) AS is_current FROM {spreads}
+        WHERE DateOfIndication = (SELECT d FROM newest) OR DateOfIndication = (SELECT d FROM previous))
   WHERE CUSIP IS NOT NULL AND FLT_SPREAD IS NOT NULL GROUP BY 1
 ), p AS (
   SELECT upper(rtrim(CUSIP)) AS cusip,
-         max_by(MidPrice, CASE WHEN is_current THEN struct(LoadedAt, MidPrice) END) FILTER (WHERE is_current) AS price,
-         max_by(MidPrice, CASE WHEN NOT is_current THEN struct(LoadedAt, MidPrice) END) FILTER (WHERE NOT is_current) AS previous_price
-  FROM {marks} JOIN days ON DateOfIndication = d
+         max_by(MidPrice, struct(LoadedAt, MidPrice)) FILTER (WHERE is_current) AS price,
+         max_by(MidPrice, struct(LoadedAt, MidPrice)) FILTER (WHERE NOT is_current) AS previous_price
+  FROM (SELECT CUSIP, MidPrice, LoadedAt, DateOfIndication = (SELECT d FROM newest) AS is_current FROM {marks}
+        WHERE DateOfIndication = (SELECT d FROM newest) OR DateOfIndication = (SELECT d FROM previous))
   WHERE CUSIP IS NOT NULL AND MidPrice IS NOT NULL GROUP BY 1
 ), moved AS (
   SELECT *, spread <> previous_spread AS spread_moved,

@@ -7,10 +7,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tidemark.config import DEFAULT_AS_OF, output_root
-from tidemark.functions.dates import age_days, lit_date
+from tidemark.functions.dates import lit_date
 from tidemark.functions.text import bond_key, book_key
+from tidemark.operators.filters import recent
 from tidemark.operators.snapshots import DATE
 from tidemark.plans.book import ACTIVE_BOOK_CTE, load_active_book
 from tidemark.sources.sinks import dated_path, write_report
@@ -27,8 +29,8 @@ def freshest_prices(feeds: dict[str, DataFrame], as_of: _dt.date, max_age_days:
     """
     parts = []
     for rank, (name, feed) in enumerate(feeds.items()):
-        usable = F.col(PRICES[name]).isNotNull() & (F.col(DATE) <= lit_date(as_of)) & (age_days(F.col(DATE), as_of) < max_age_days)
-        parts.append(feed.where(usable & F.col("CUSIP").isNotNull()).select(
+        usable = F.col(PRICES[name]).isNotNull() & (F.col(DATE) <= lit_date(as_of))
+        parts.append(recent(feed, DATE, as_of, max_age_days).where(usable & F.col("CUSIP").isNotNull()).select(
             bond_key("CUSIP").alias("cusip"), F.struct(
                 F.col(DATE).alias("day"), F.lit(-rank).alias("rank"), "LoadedAt", F.col(PRICES[name]).alias("price"), F.lit(name).alias("feed")
             ).alias("q"),
@@ -50,9 +52,12 @@ def value_book(book: DataFrame, instruments: DataFrame, prices: DataFrame) -> Da
 def portfolio_valuation(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
     """Value the active book and write it under the run date, with what has no value as a section of its own."""
     prices = freshest_prices({name: load(spark, tables_dir, name) for name in PRICES}, as_of)
-    valued = value_book(load_active_book(spark, tables_dir), load(spark, tables_dir, "ilsdata"), prices)
+    valued = value_book(load_active_book(spark, tables_dir), load(spark, tables_dir, "ilsdata"), prices).persist(StorageLevel.MEMORY_AND_DISK)
     path = dated_path(output_root(spark, out_root), "portfolio_valuation", as_of)
-    write_report({"Valuation": valued, "Unpriced": valued.where("market_value is null")}, path, "parquet")
+    try:
+        write_report({"Valuation": valued, "Unpriced": valued.where("market_value is null")}, path, "parquet")
+    finally:
+        valued.unpersist()
     return spark.read.parquet(f"{path}/Valuation")
 
 
