@@ -419,3 +419,17 @@ def test_long_texts_in_pieces_give_the_same_results(texts, monkeypatch):
     cut = next(toxicity._scores(batch, keys, ratios))
     assert cut.column("whole")[0].as_py() == pytest.approx(one.column("whole")[0].as_py())
     assert cut.column("passage")[0].as_py() == pytest.approx(one.column("passage")[0].as_py())
+
+
+def test_a_text_of_megabytes_has_the_tokenizer_s_own_ids(spark):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    text = (invented(random.Random(11), 4000) + " ") * 150
+    assert len(text.encode()) > text_arrays.SLICE_BYTES
+    docs = spark.createDataFrame([(1, "a b"), (2, text), (3, None)], "doc_id long, text string")
+    ids = np.array([*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1], "<u4")
+    pieces = packing.token_pieces(docs, path).where("doc_id = 2").orderBy("piece").collect()
+    assert [(r.start, r.length, r.ids_crc32) for r in pieces] == [
+        (k, len(ids[k : k + 4096]), zlib.crc32(ids[k : k + 4096].tobytes())) for k in range(0, len(ids), 4096)
+    ]
