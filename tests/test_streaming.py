@@ -129,3 +129,18 @@ def test_a_replaced_table_is_read_afresh(spark, scratch_dir):
         assert sum(r.row_count for r in got[1]) == 2 * count + 1
         assert {r.cusip for r in got[2]} == {f"{name}{i}" for i in range(count)}
         assert [r.cusip for r in got[3]] == [name]
+
+
+@pytest.mark.parametrize("job", [
+    streams.stream_feed_arrivals,
+])
+def test_a_table_in_many_files_is_read_whole(spark, tiny, scratch_dir, job):
+    """Every job gives the same rows for the marks table as one file and as a folder of files."""
+    source = os.path.join(scratch_dir, "in")
+    os.makedirs(source)
+    for name in os.listdir(tiny):
+        if name != "dealer_marks.parquet":
+            os.symlink(os.path.join(tiny, name), os.path.join(source, name))
+    spark.read.parquet(os.path.join(tiny, "dealer_marks.parquet")).repartition(3).write.parquet(os.path.join(source, "dealer_marks.parquet"))
+    want = _rows(job(spark, tiny, scratch_dir))
+    assert want and _rows(job(spark, source, scratch_dir)) == want

@@ -25,7 +25,7 @@ from tidemark.operators.history import change_events, latest_value_by_date
 from tidemark.operators.snapshots import DATE
 from tidemark.plans.book import ACTIVE_BOOK_CTE, load_active_book
 from tidemark.schemas import DEALER_MARKS
-from tidemark.sources.tables import stamp, table_path
+from tidemark.sources.tables import is_folder, stamp, table_path
 from tidemark.sources.versions import complete_versions, remove_version, write_version
 
 LATEST_COLUMNS = ["cusip", DATE, "NotionalOutstanding", "MidPrice", "Coupon", "LoadedAt"]
@@ -226,6 +226,16 @@ def current_silence(spark: SparkSession, table_path: str, silence_days: int = 21
     return silent_bonds(current_table(spark, f"{table_path}/bonds"), silence_days)
 
 
+def marks_files(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Folder and file name pattern that a stream over the marks table reads.
+
+    A table in one file is picked by name from the folder of all tables; one in many files is a
+    folder of its own.
+    """
+    source = table_path(tables_dir, "dealer_marks")
+    return (source, "*") if is_folder(spark, source) else (tables_dir, "dealer_marks.parquet")
+
+
 def _state_dir(spark: SparkSession, name: str, source_dir: str, out_root: str | None) -> str:
     """A job's folder for one state of its source: a replaced marks table is read afresh."""
     source = table_path(os.path.abspath(source_dir) if "://" not in source_dir else source_dir, "dealer_marks")
@@ -259,7 +269,8 @@ def stream_principal_alerts(spark: SparkSession, tables_dir: str, out_root: str
 def stream_feed_arrivals(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Rows, bonds and late rows received per snapshot date, from the marks stream."""
     base = _state_dir(spark, "feed_arrivals", tables_dir, out_root)
-    run_feed_arrivals(spark, tables_dir, f"{base}/partials", f"{base}/checkpoint", pattern="dealer_marks.parquet")
+    folder, pattern = marks_files(spark, tables_dir)
+    run_feed_arrivals(spark, folder, f"{base}/partials", f"{base}/checkpoint", pattern)
     return arrivals(spark, f"{base}/partials")
 
 
