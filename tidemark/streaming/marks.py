@@ -245,7 +245,8 @@ def _state_dir(spark: SparkSession, name: str, source_dir: str, out_root: str |
 def stream_latest_marks(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Latest mark per bond, kept current from the marks feed read as a stream."""
     base = _state_dir(spark, "latest_marks", tables_dir, out_root)
-    run_latest_marks(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", pattern="dealer_marks.parquet")
+    folder, pattern = marks_files(spark, tables_dir)
+    run_latest_marks(spark, folder, f"{base}/table", f"{base}/checkpoint", pattern)
     return current_table(spark, f"{base}/table")
 
 
