@@ -253,7 +253,8 @@ def stream_latest_marks(spark: SparkSession, tables_dir: str, out_root: str | No
 def stream_price_alerts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Bonds whose mid price moved more than 3% since their previous marked date, from the marks stream."""
     base = _state_dir(spark, "price_alerts", tables_dir, out_root)
-    run_price_alerts(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", pattern="dealer_marks.parquet")
+    folder, pattern = marks_files(spark, tables_dir)
+    run_price_alerts(spark, folder, f"{base}/table", f"{base}/checkpoint", pattern)
     return current_table(spark, f"{base}/table")
 
 
