@@ -261,10 +261,8 @@ def stream_price_alerts(spark: SparkSession, tables_dir: str, out_root: str | No
 def stream_principal_alerts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Alerts for marks whose notional disagrees with the active book, from the marks stream."""
     base = _state_dir(spark, "principal_alerts", tables_dir, out_root)
-    run_principal_alerts(
-        spark, tables_dir, load_active_book(spark, tables_dir), f"{base}/alerts", f"{base}/checkpoint",
-        pattern="dealer_marks.parquet",
-    )
+    folder, pattern = marks_files(spark, tables_dir)
+    run_principal_alerts(spark, folder, load_active_book(spark, tables_dir), f"{base}/alerts", f"{base}/checkpoint", pattern)
     return spark.read.parquet(f"{base}/alerts")
 
 
