@@ -136,6 +136,7 @@ def test_a_replaced_table_is_read_afresh(spark, scratch_dir):
     streams.stream_latest_marks,
     streams.stream_price_alerts,
     streams.stream_principal_alerts,
+    streams.stream_silent_bonds,
 ])
 def test_a_table_in_many_files_is_read_whole(spark, tiny, scratch_dir, job):
     """Every job gives the same rows for the marks table as one file and as a folder of files."""

@@ -277,7 +277,8 @@ def stream_feed_arrivals(spark: SparkSession, tables_dir: str, out_root: str | N
 def stream_silent_bonds(spark: SparkSession, tables_dir: str, out_root: str | None = None, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Bonds without a mark for three weeks, from the marks stream."""
     base = _state_dir(spark, f"silent_bonds-{as_of}", tables_dir, out_root)
-    run_silent_bonds(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", as_of, pattern="dealer_marks.parquet")
+    folder, pattern = marks_files(spark, tables_dir)
+    run_silent_bonds(spark, folder, f"{base}/table", f"{base}/checkpoint", as_of, pattern=pattern)
     return current_silence(spark, f"{base}/table")
 
 
