@@ -32,6 +32,11 @@ def test_consistency_reads_two_dates_of_each_feed(spark, sf001):
     assert len(scans) == 2 and all(re.search(dates, line) for line in scans)
 
 
+def test_common_dates_are_found_without_joining_the_feeds(spark, sf001):
+    p = consistency.spread_vs_price_consistency(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in p and "count(1)" in p
+
+
 def test_latest_per_key_aggregates_before_the_shuffle(spark, sf001):
     p = plan(quotes.recent_bids(spark, sf001))
     assert "partial_max" in p

@@ -10,11 +10,13 @@ from tidemark.config import DEFAULT_AS_OF
 from tidemark.sources.tables import load, query_as_of
 
 # The two dates are scalar subqueries, so each feed is read for them only, and reduced to one
-# row per bond before the join.
+# row per bond before the join. Dates common to both are counted, since INTERSECT would join all rows of the feeds.
 SPREAD_VS_PRICE = """
 WITH common AS (
-  SELECT DateOfIndication AS d FROM {marks} WHERE DateOfIndication <= :as_of
-  INTERSECT SELECT DateOfIndication FROM {spreads} WHERE DateOfIndication <= :as_of
+  SELECT d FROM (
+    SELECT DISTINCT DateOfIndication AS d FROM {marks} WHERE DateOfIndication <= :as_of
+    UNION ALL SELECT DISTINCT DateOfIndication FROM {spreads} WHERE DateOfIndication <= :as_of
+  ) GROUP BY d HAVING count(*) = 2
 ), newest AS (SELECT max(d) AS d FROM common
 ), previous AS (SELECT max(d) AS d FROM common WHERE d <= date_sub((SELECT d FROM newest), 7)
 ), s AS (
