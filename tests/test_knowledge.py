@@ -100,3 +100,9 @@ def test_all_similar_names_are_found(spark):
     ordered = sorted(names)
     want = [(a, b, d) for i, a in enumerate(ordered) for b in ordered[i + 1 :] if abs(len(a) - len(b)) < 3 and (d := edits(a, b)) <= 2]
     assert got == sorted(want) and len(want) > 100
+
+
+def test_spans_need_one_shuffle(spark, restated, scratch_dir):
+    knowledge.record_delivery(spark, marks(spark, restated), scratch_dir)
+    spans = knowledge.value_spans(knowledge.known_marks(spark, scratch_dir))
+    assert spans._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
