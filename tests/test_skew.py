@@ -79,3 +79,17 @@ def test_hot_bond_is_reduced_before_the_shuffle(skew_session):
     assert out.where("CUSIP = 'HOT0000001'").count() == 1
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.index("partial_max") > plan.index("Exchange hashpartitioning")
+
+
+def test_feeds_are_not_shuffled_to_find_repeated_rows(skew_session, monkeypatch):
+    """Only the hashes of repeated rows travel; a list too long for that gives the same rows."""
+    from tidemark.plans import feeds
+
+    feed = _hot_feed(skew_session)
+    twice = feed.union(feed.where("CUSIP = 'HOT0000001'"))
+    groups = feeds.repeated_rows(twice)
+    assert "SortMergeJoin" not in groups._jdf.queryExecution().executedPlan().toString()
+    rows = sorted(map(tuple, groups.collect()), key=str)
+    assert len(rows) == 100 and all(r[-1] == 2 for r in rows)
+    monkeypatch.setattr(feeds, "MAX_SHARED_HASHES", 0)
+    assert sorted(map(tuple, feeds.repeated_rows(twice).collect()), key=str) == rows

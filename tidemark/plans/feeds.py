@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.config import shared_dir
 from tidemark.functions.dates import MICROS_PER_DAY
 from tidemark.functions.text import bond_key, book_key
 from tidemark.operators.snapshots import DATE, orderable
@@ -16,6 +17,8 @@ from tidemark.schemas import FEEDS
 from tidemark.sources.tables import load
 
 LATE_AFTER_DAYS = 3
+#: Hashes of repeated rows that every task gets whole (about 100 MB); a longer list is joined by a shuffle.
+MAX_SHARED_HASHES = 4_000_000
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -27,13 +30,17 @@ def repeated_rows(df: DataFrame) -> DataFrame:
 
     Two passes keep the wide rows out of the big shuffle: first only a 64-bit hash of each row
     is counted (a partial aggregate over 8-byte keys), then only rows whose hash occurs more
-    than once are grouped on all their columns. Hash collisions are harmless: the second,
+    than once are grouped on all their columns. The list of those hashes is stored and counted,
+    so that it can go to the rows; Spark's own limit for that would shuffle every feed of size. Hash collisions are harmless: the second,
     exact grouping separates rows that merely share a hash. Columns with maps have no hash and
     count in the second pass only.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
     hashed = df.withColumn("_h", F.xxhash64(*(F.col(f"`{f.name}`") for f in df.schema if orderable(f.dataType))))
-    candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    shared_dir(df.sparkSession)
+    candidates = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h").checkpoint()
+    if candidates.count() <= MAX_SHARED_HASHES:
+        candidates = F.broadcast(candidates)
     repeated = hashed.join(candidates, "_h", "left_semi").drop("_h")
     return repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
