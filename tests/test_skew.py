@@ -93,3 +93,11 @@ def test_feeds_are_not_shuffled_to_find_repeated_rows(skew_session, monkeypatch)
     assert len(rows) == 100 and all(r[-1] == 2 for r in rows)
     monkeypatch.setattr(feeds, "MAX_SHARED_HASHES", 0)
     assert sorted(map(tuple, feeds.repeated_rows(twice).collect()), key=str) == rows
+
+
+def test_revisions_use_more_tasks_for_more_parts(skew_session):
+    """Whole rows are aggregated only after they are dealt to tasks whose number follows the feed's parts."""
+    from tidemark.plans.revisions import change_revisions
+
+    plan = change_revisions(_hot_feed(skew_session))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 32), REPARTITION_BY_NUM") == 2

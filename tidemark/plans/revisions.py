@@ -8,28 +8,41 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import MICROS_PER_DAY
 from tidemark.functions.text import bond_key
 from tidemark.operators.snapshots import DATE, change_status, orderable, prior_dates
-from tidemark.sources.tables import load
+from tidemark.sources.tables import load, shuffle_tasks
 
 
 def change_revisions(marks: DataFrame, lookback_days: int = 7, threshold: str = "0.03", sent_after_days: int = 3) -> DataFrame:
     """Bonds whose label differs between the report as sent and the same report on all rows.
 
     A report for date D is sent ``sent_after_days`` after D began and knows the rows loaded by
-    then. One aggregation per (report, bond) keeps four rows: the current and the previous mark,
-    each as known then and as known now.
+    then. Reports of one snapshot date part its rows by load time; of a bond's rows in each part
+    only the newest matters, and of that only price and coupon go on. Per (report, bond) four
+    marks are then picked: the current and the previous one, each as known then and as known now.
     """
     runs = prior_dates(marks.select(DATE).distinct(), DATE, lookback_days).where(F.col("prev_date").isNotNull())
-    roles = runs.select("as_of_date", F.explode(F.array(
+    roles = F.broadcast(runs.select("as_of_date", F.explode(F.array(
         F.struct(F.col("as_of_date").alias("day"), F.lit(True).alias("is_current")),
         F.struct(F.col("prev_date").alias("day"), F.lit(False).alias("is_current")),
-    )).alias("role")).select("as_of_date", F.col("role.day").alias(DATE), "role.is_current")
-    rows = marks.where(F.col("CUSIP").isNotNull()).join(F.broadcast(roles), DATE)  # two rows per snapshot date
-    sent = F.unix_micros("LoadedAt") <= (F.unix_date("as_of_date").cast("long") + sent_after_days) * MICROS_PER_DAY
+    )).alias("role")).select(
+        "as_of_date", F.col("role.day").alias(DATE), "role.is_current",
+        ((F.unix_date("as_of_date").cast("long") + sent_after_days) * MICROS_PER_DAY).alias("sent_at"),
+    ))  # two rows per snapshot date
+    times = F.broadcast(roles.groupBy(DATE).agg(F.collect_set("sent_at").alias("times")))
+    missed = F.size(F.filter("times", lambda t: F.unix_micros("LoadedAt") > t))
     newest = F.struct("LoadedAt", *(c for c in marks.columns if c not in (DATE, "LoadedAt") and orderable(marks.schema[c].dataType)))
-    current = F.col("is_current")
-    picked = rows.groupBy("as_of_date", bond_key("CUSIP").alias("cusip")).agg(
-        F.max(F.when(current, newest)).alias("curr"), F.max(F.when(~current, newest)).alias("prev"),
-        F.max(F.when(current & sent, newest)).alias("sent_curr"), F.max(F.when(~current & sent, newest)).alias("sent_prev"),
+    tasks = shuffle_tasks(marks)
+    rows = marks.where(F.col("CUSIP").isNotNull()).join(times, DATE).select(
+        bond_key("CUSIP").alias("cusip"), DATE, missed.alias("missed"), newest.alias("mark")
+    )
+    parts = rows.repartition(tasks, "cusip", DATE).groupBy("cusip", DATE, "missed").agg(F.max("mark").alias("mark"))
+    mark, current, sent = F.col("mark"), F.col("is_current"), F.col("is_sent")
+    picked = (
+        parts.select("cusip", DATE, F.struct("mark.LoadedAt", "mark.MidPrice", "mark.Coupon").alias("mark")).join(roles, DATE)
+        .select("as_of_date", "cusip", "is_current", (F.unix_micros("mark.LoadedAt") <= F.col("sent_at")).alias("is_sent"), "mark")
+        .repartition(tasks, "as_of_date", "cusip").groupBy("as_of_date", "cusip").agg(
+            F.max(F.when(current, mark)).alias("curr"), F.max(F.when(~current, mark)).alias("prev"),
+            F.max(F.when(current & sent, mark)).alias("sent_curr"), F.max(F.when(~current & sent, mark)).alias("sent_prev"),
+        )
     )
 
     def status(curr: str, prev: str) -> Column:
