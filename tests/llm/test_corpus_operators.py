@@ -284,6 +284,19 @@ def test_toxicity_generalises_to_new_texts_and_forms(spark, empty):
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == 601
 
 
+def test_all_labels_are_learnt_from(spark, monkeypatch):
+    rows = spark.range(210_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))
+    learnt = []
+
+    def fit(labelled):
+        learnt.append(labelled.where("toxic is not null").count())
+        return spark.createDataFrame([], "key long, ratio double"), 0
+
+    monkeypatch.setattr(toxicity, "fit_models", fit)
+    toxicity.toxicity_scores(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), F.lit(True))
+    assert learnt == [rows.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(4)) != 0).count()]
+
+
 def test_rare_toxic_expressions_count_in_large_tables(spark):
     # An invented insult, three times among 20 MB of toxic text.
     many = spark.range(8).select(F.repeat(F.lit("plain words "), 420_000).alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))

@@ -25,8 +25,6 @@ from tidemark.llm.text_arrays import in_pieces, prefix_sums, slices, span_hashes
 ORDER = 6
 DISCOUNT = 0.75
 PASSAGE = 8
-#: Labelled rows that the models and the calibration are fitted on, chosen by a hash.
-MAX_LABELLED = 200_000
 #: Largest table of likelihood ratios that every task gets whole; a larger one is joined.
 MAX_SHARED = 10_000_000
 #: Distinct grams whose counts a task holds before it sends them.
@@ -244,13 +242,11 @@ def with_likelihoods(documents: DataFrame, models: tuple[DataFrame, int], id_col
     return sliced.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(score_slice, schema)
 
 
-def toxicity_scores(
-    documents: DataFrame, labels: DataFrame, trainable: Column, id_column: str = "doc_id", max_labelled: int = MAX_LABELLED
-) -> DataFrame:
+def toxicity_scores(documents: DataFrame, labels: DataFrame, trainable: Column, id_column: str = "doc_id") -> DataFrame:
     """``id``, ``whole``, ``passage`` and ``score`` (0 to 1) of every document.
 
     ``labels`` has the id and ``toxic``; ``trainable`` says which of its rows may be learnt from.
-    Up to ``max_labelled`` of them are used: three quarters for the models, the rest to turn
+    All of those are used: three quarters for the models, the rest, chosen by a hash, to turn
     likelihoods into a probability by logistic regression. Without labels of both classes every
     score is 0.
     """
@@ -259,13 +255,14 @@ def toxicity_scores(
 
     doc, turn = F.col(f"`{id_column}`"), F.xxhash64(F.lit(5), F.col(f"`{id_column}`"))
     sample = labels.where(trainable & F.col("toxic").isin(0, 1)).select(doc.alias("label_id"), F.col("toxic"), turn.alias("turn"))
-    sample = stored(sample.orderBy("turn", "label_id").limit(max_labelled), "toxicity-labels")
+    # Stored, so that their true size is known: Spark sends them to the texts only while they are few.
+    sample = stored(sample, "toxicity-labels")
     to_models = F.pmod("turn", F.lit(4)) != 0
     models = fit_models(
-        documents.select(doc.alias("label_id"), "text").join(F.broadcast(sample.where(to_models)), "label_id", "left")
+        documents.select(doc.alias("label_id"), "text").join(sample.where(to_models), "label_id", "left")
     )
     likely = stored(with_likelihoods(documents, models, id_column), "likelihoods")
-    held = likely.join(F.broadcast(sample.where(~to_models)), F.col("id") == F.col("label_id"))
+    held = likely.join(sample.where(~to_models), F.col("id") == F.col("label_id"))
     if held.select("toxic").distinct().count() < 2:
         return likely.withColumn("score", F.lit(0.0))
     features = VectorAssembler(inputCols=["whole", "passage"], outputCol="features").transform(held.withColumn("label", F.col("toxic").cast("double")))
