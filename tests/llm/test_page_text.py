@@ -60,3 +60,9 @@ def test_republished_articles_stay(spark):
 
 def test_no_pages(spark):
     assert texts(spark, []) == {}
+
+
+def test_every_word_begins_a_suffix():
+    words = [f"w{i}" for i in range(50)]
+    found = list(html_text._suffixes(list(html_text.blocks(f"<div id=x>{' '.join(words)}</div>"))))
+    assert [len(s) // 4 for _, s in found] == [min(html_text.SUFFIX_WORDS, 50 - i) for i in range(50)]

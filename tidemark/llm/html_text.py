@@ -11,8 +11,7 @@ name of its own (``div.teaser``, ``nav``). Whether a place holds furniture is de
   where its text happens to be unique. Places with mostly unique runs are kept whole.
 
 The suffix array leaves out stated articles, since republished articles and common quotations
-repeat too. Suffixes begin where a place begins and at words chosen by their hash, so that equal
-passages are cut alike wherever they stand.
+repeat too. A suffix begins at every word of a place.
 """
 
 from __future__ import annotations
@@ -32,8 +31,6 @@ from tidemark.llm.tables import read, stored
 
 #: Words of a suffix that are compared, and how many must agree (or all, up to the end of the place).
 SUFFIX_WORDS, SHARED_WORDS = 16, 8
-#: One word in so many begins a suffix.
-SPARSITY = 4
 
 #: Elements whose content is never shown as text.
 HIDDEN = {"head", "template", "noscript", "svg", "math", "object", "canvas", "audio", "video"}
@@ -132,16 +129,15 @@ def host_of(url: str | None) -> str:
 
 
 def _suffixes(page: list[Block]) -> Iterator[tuple[str, bytes]]:
-    """Place and first words, as 4-byte hashes, of the page's chosen suffixes outside stated articles."""
+    """Place and first words, as 4-byte hashes, of all suffixes of the page outside stated articles."""
     streams: dict[str, list[int]] = {}
     for b in page:
         if not b.stated:
             streams.setdefault(b.place, []).extend(xxhash.xxh32_intdigest(w) for w in b.text.split())
     for place, words in streams.items():
         packed = np.array(words, ">u4").tobytes()  # sorts like the words' numbers
-        for i, w in enumerate(words):
-            if not i or w % SPARSITY == 0:
-                yield place, packed[4 * i : 4 * (i + SUFFIX_WORDS)]
+        for i in range(len(words)):
+            yield place, packed[4 * i : 4 * (i + SUFFIX_WORDS)]
 
 
 def _page_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
