@@ -220,6 +220,15 @@ def test_repeated_passages_equal_a_plain_search(documents, texts, empty):
     assert repeated_text.without_repeats(empty)[1].count() == 0
 
 
+@pytest.mark.parametrize("once, twice", [(5, 9), (9, 5), (-5, 9), (5, -9)])
+def test_a_passage_counts_as_repeated_whatever_the_digests_of_its_texts(once, twice):
+    suffix = np.full((2, repeated_text.ANCHOR), 97, np.uint8)
+    blocks = [*repeated_text._run_blocks(suffix[:1], np.array([once])), *repeated_text._run_blocks(suffix, np.array([twice, twice]))]
+    names = [c.split()[0] for c in repeated_text._BLOCKS.split(", ")]
+    table = pa.table({n: pa.array(c, pa.binary()) for n, c in zip(names, zip(*blocks))} | {n: pa.nulls(2, pa.binary()) for n in ("from", "to")})
+    assert repeated_text._merge((0,), table).num_rows == 1
+
+
 def test_runs_merge_in_order():
     rng = random.Random(1)
     runs = [sorted({bytes(rng.choices(b"ab", k=6)) for _ in range(rng.randint(0, 20))}) for _ in range(5)]
