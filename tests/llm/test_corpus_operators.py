@@ -320,6 +320,21 @@ def test_all_labels_are_learnt_from(spark, monkeypatch):
     assert learnt == [rows.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(4)) != 0).count()]
 
 
+def test_texts_without_a_label_are_not_shuffled_to_find_one(spark, scratch_dir):
+    spark.range(2000).select(F.col("id").alias("label_id"), F.concat(F.lit("text "), "id").alias("text")).write.parquet(f"{scratch_dir}/texts")
+    texts = spark.read.parquet(f"{scratch_dir}/texts")
+    labels = spark.createDataFrame([(i, i % 2) for i in (*range(0, 2000, 10), 10, 5000)], "label_id int, toxic int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if labels were many
+    try:
+        found = toxicity._with_labels(texts, labels).select("text", "toxic", (F.input_file_name() != "").alias("in_place")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joined = texts.join(labels, "label_id", "left").select("text", "toxic").collect()
+    assert Counter((r.text, r.toxic) for r in found) == Counter(map(tuple, joined))
+    assert sum(r.in_place for r in found) >= 0.9 * 1800
+
+
 def test_rare_toxic_expressions_count_in_large_tables(spark):
     # An invented insult, three times among 20 MB of toxic text.
     many = spark.range(8).select(F.repeat(F.lit("plain words "), 420_000).alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))

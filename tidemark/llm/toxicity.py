@@ -242,6 +242,23 @@ def with_likelihoods(documents: DataFrame, models: tuple[DataFrame, int], id_col
     return sliced.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(score_slice, schema)
 
 
+def _with_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of every row: a left join on ``label_id`` that moves few texts.
+
+    Long texts are dear to shuffle. A table of bits, 16 for each label, goes to all tasks and tells
+    nearly every text without a label; only the others are joined.
+    """
+    kind = texts.select("label_id").union(labels.select("label_id")).schema["label_id"].dataType
+    bits = 64 * max(1, -(-labels.count() // 4))
+    place = F.pmod(F.xxhash64(F.col("label_id").cast(kind)), F.lit(bits))
+    group, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    table = labels.groupBy(group.alias("group")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    marked = texts.withColumn("group", group).join(F.broadcast(table), "group", "left")
+    perhaps = F.getbit(F.coalesce("bits", F.lit(0).cast("long")), bit) == 1
+    joined = marked.where(perhaps).select("label_id", "text").join(labels.select("label_id", "toxic"), "label_id", "left")
+    return joined.select("text", "toxic").union(marked.where(~perhaps).select("text", F.lit(None).cast("int")))
+
+
 def toxicity_scores(documents: DataFrame, labels: DataFrame, trainable: Column, id_column: str = "doc_id") -> DataFrame:
     """``id``, ``whole``, ``passage`` and ``score`` (0 to 1) of every document.
 
@@ -258,9 +275,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, trainable: Column,
     # Stored, so that their true size is known: Spark sends them to the texts only while they are few.
     sample = stored(sample, "toxicity-labels")
     to_models = F.pmod("turn", F.lit(4)) != 0
-    models = fit_models(
-        documents.select(doc.alias("label_id"), "text").join(sample.where(to_models), "label_id", "left")
-    )
+    models = fit_models(_with_labels(documents.select(doc.alias("label_id"), "text"), sample.where(to_models)))
     likely = stored(with_likelihoods(documents, models, id_column), "likelihoods")
     held = likely.join(sample.where(~to_models), F.col("id") == F.col("label_id"))
     if held.select("toxic").distinct().count() < 2:
