@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from frames import D, T0, instruments, marks
-from tidemark.plans import events, exports, identifiers, revisions
+from tidemark.plans import deliveries, events, exports, identifiers, revisions
 
 W1, W2, W3 = dt.date(2024, 6, 14), dt.date(2024, 6, 21), dt.date(2024, 6, 28)
 
@@ -58,3 +58,23 @@ def test_every_bond_has_its_own_file_set(spark, scratch_dir):
     sets = [d for d in os.listdir(scratch_dir) if d.startswith("file_set=")]
     held = [sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch_dir, d)).collect()) for d in sets]
     assert sorted(held) == sorted([(n, W1), (n, W2)] for n in names)
+
+
+def test_a_rerun_leaves_one_file_for_each_bond_it_exports(spark, scratch_dir):
+    for names in (["GONE", "KEPT"], ["KEPT", "LATER"]):
+        exports.export_histories(spark.createDataFrame([(n, d) for n in names for d in (W1, W2)], "cusip string, DateOfIndication date"), scratch_dir)
+    sets = {d: os.listdir(os.path.join(scratch_dir, d)) for d in os.listdir(scratch_dir) if d.startswith("file_set=")}
+    assert sets == {"file_set=KEPT": ["marks.parquet"], "file_set=LATER": ["marks.parquet"]}
+    assert os.path.exists(os.path.join(scratch_dir, "_SUCCESS"))
+
+
+def test_file_sets_hold_the_same_values_on_any_store(spark, scratch_dir, monkeypatch):
+    loaded = dt.datetime(2024, 6, 21, 12, 0, 0, 123456)
+    history = deliveries.history_rows(marks(spark, [_mark("AAA", W1, D("99.5"), loaded), _mark("AAA", W2, None, loaded), _mark("b/b", W2, D("-1"), loaded)]))
+    mounted, other = os.path.join(scratch_dir, "mounted"), os.path.join(scratch_dir, "other")
+    exports.export_histories(history, mounted)
+    monkeypatch.setattr(exports, "mounted_folder", lambda *_: None)
+    exports.export_histories(history, other)
+    a, b = spark.read.parquet(mounted), spark.read.parquet(other)
+    assert a.schema == b.schema
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect())) and a.count() == 3
