@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -243,6 +244,17 @@ def test_a_passage_counts_as_repeated_whatever_the_digests_of_its_texts(once, tw
     assert repeated_text._merge((0,), table).num_rows == 1
 
 
+def test_search_for_anchors_needs_little_memory():
+    letters = np.random.default_rng(7).integers(97, 123, 4 << 20, dtype=np.uint8).tobytes().decode()
+    texts = [letters[at : at + 2048] for at in range(0, len(letters), 2048)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64())] * 2 + [pa.array(texts)], names=["id", "digest", "text"])
+    tracemalloc.start()
+    rows = sum(b.num_rows - b.column("id").null_count for b in repeated_text._scan(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts) and peak < 40 << 20
+
+
 def test_runs_merge_in_order():
     rng = random.Random(1)
     runs = [sorted({bytes(rng.choices(b"ab", k=6)) for _ in range(rng.randint(0, 20))}) for _ in range(5)]
